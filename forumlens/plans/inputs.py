@@ -42,14 +42,16 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_ledger(questions(spark, data_dir), answers(spark, data_dir))
 
 
-def _owner_sql(col: str) -> str:
+def owner_sql(col: str) -> str:
+    """DuckDB expression typing a raw owner field."""
     return (
         f"CASE WHEN regexp_matches({col}, '^\\s*[+-]?[0-9]+\\s*$') "
         f"THEN TRY_CAST(trim({col}, E' \\t\\n\\r\\f') AS BIGINT) END"
     )
 
 
-def _date_sql(col: str) -> str:
+def date_sql(col: str) -> str:
+    """DuckDB expression typing a raw date field."""
     run = f"regexp_extract({col}, '([0-9-]+)T', 1)"
     return f"CASE WHEN regexp_full_match({run}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({run} AS DATE) END"
 
@@ -57,14 +59,14 @@ def _date_sql(col: str) -> str:
 # Cleaned questions and answers, as CTEs for DuckDB.
 CLEANED_POSTS_SQL = f"""
 questions AS (
-  SELECT Id AS question_id, {_owner_sql('OwnerUserId')} AS user_id,
-         {_date_sql('CreationDate')} AS creation_date, {_date_sql('ClosedDate')} AS closed_date,
+  SELECT Id AS question_id, {owner_sql('OwnerUserId')} AS user_id,
+         {date_sql('CreationDate')} AS creation_date, {date_sql('ClosedDate')} AS closed_date,
          Score AS score, Title AS title, Body AS body
   FROM raw_questions
 ),
 answers AS (
-  SELECT Id AS answer_id, ParentId AS question_id, {_owner_sql('OwnerUserId')} AS user_id,
-         {_date_sql('CreationDate')} AS creation_date, Score AS score, Body AS body
+  SELECT Id AS answer_id, ParentId AS question_id, {owner_sql('OwnerUserId')} AS user_id,
+         {date_sql('CreationDate')} AS creation_date, Score AS score, Body AS body
   FROM raw_answers
 )"""
 

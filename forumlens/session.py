@@ -52,3 +52,17 @@ def dataset_key(data_dir: str) -> str:
     """A short, stable folder name for a data folder, so reruns over the same
     data replace their stored tables instead of piling up."""
     return uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip("/")).hex[:16]
+
+
+def cut_lineage(df):
+    """Materialise ``df`` as a reliable checkpoint in the shared folder.
+
+    The rows are persisted first, so the plan runs once for both the
+    checkpoint write and the caller's next action; the returned DataFrame
+    reads the checkpoint files and its lineage starts there.
+    """
+    shared_root(df.sparkSession)
+    kept = df.persist()
+    stored = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return stored
