@@ -9,12 +9,15 @@ from pyspark.sql.types import StructType
 
 from forumlens.schemas import RAW_SCHEMAS
 
-# CSV exports carry multi-line HTML bodies with doubled quotes.
+# CSV exports carry multi-line HTML bodies with doubled quotes; padding is
+# part of the raw value and is kept.
 CSV_EXPORT_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
     "multiLine": "true",
     "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
 
