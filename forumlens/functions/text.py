@@ -26,9 +26,10 @@ def _col(c) -> Column:
 def term_flag(body, term: str) -> Column:
     """True when ``term`` occurs in the body as a literal, case-sensitive substring.
 
-    A NULL body mentions nothing, so the flag is never NULL.
+    A NULL body mentions nothing, so the flag is never NULL. ``contains`` is
+    a byte search; it never counts characters as ``instr`` would.
     """
-    return F.coalesce(F.instr(_col(body), term) > 0, F.lit(False))
+    return F.coalesce(_col(body).contains(term), F.lit(False))
 
 
 def mentioned_terms(body, vocabulary: Sequence[str]) -> Column:

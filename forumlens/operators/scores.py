@@ -5,12 +5,14 @@ start from the ledger, the union of owned questions and answers, and read
 only its five narrow columns.
 
 Running totals are computed as a segmented prefix sum so that a user who owns
-a large share of all posts never lands in one task: rows are first summed per
+a large share of all posts never lands in one task: rows are summed per
 (user, day, post type) segment, a per-user window runs over those segment
-sums (at most two per day), and each segment then adds its own offset to a
-running sum over its rows.
+sums (at most two per day plus the undated ones), and each segment then adds
+its own offset to a running sum over its rows.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from forumlens.functions.cleaning import day_first_date, day_first_literal
 LEDGER_COLUMNS = ["user_id", "creation_date", "score", "post_type", "post_id"]
 DEFAULT_START = "01-01-2008"
 DEFAULT_END = "01-01-2009"
+# Stand-in day for undated rows inside segment keys; the undated flag beside
+# it keeps them apart from rows really dated on this day.
+_ANY_DAY = datetime.date(1970, 1, 1)
 # Longest total period span (in days) that is broadcast as a lookup table.
 MAX_BROADCAST_PERIOD_DAYS = 2_000_000
 
@@ -45,30 +50,35 @@ def running_user_scores(ledger: DataFrame) -> DataFrame:
 
     Rows sort by date (NULL first), post type ('answer' first), post id and
     score; fully equal rows each get their own step of the running sum.
+
+    The ledger is shuffled once, on the segment key (user, undated flag, day,
+    post type): running sums within segments, segment totals and the final
+    join all use that partitioning. Only the segment totals move again, to
+    be accumulated per user.
     """
-    seg_keys = ["user_id", "creation_date", "post_type"]
-    segments = ledger.groupBy(*seg_keys).agg(F.sum("score").alias("segment_score"))
-    before = (
-        Window.partitionBy("user_id")
-        .orderBy(F.col("creation_date").asc_nulls_first(), F.col("post_type").asc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = segments.select(
-        *[F.col(k).alias(f"seg_{k}") for k in seg_keys],
-        F.coalesce(F.sum("segment_score").over(before), F.lit(0)).alias("offset"),
+    seg_keys = ["user_id", "undated", "day", "post_type"]
+    keyed = ledger.withColumns(
+        {
+            "undated": F.col("creation_date").isNull(),
+            "day": F.coalesce(F.col("creation_date"), F.lit(_ANY_DAY)),
+        }
     )
     within = (
         Window.partitionBy(*seg_keys)
         .orderBy(F.col("post_id").asc(), F.col("score").asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ledger.withColumn("local_total", F.sum("score").over(within))
-    cond = [
-        local["user_id"] == offsets["seg_user_id"],
-        local["creation_date"].eqNullSafe(offsets["seg_creation_date"]),
-        local["post_type"] == offsets["seg_post_type"],
-    ]
-    return local.join(offsets, cond, "inner").select(
+    local = keyed.withColumn("local_total", F.sum("score").over(within))
+    segments = local.groupBy(*seg_keys).agg(F.sum("score").alias("segment_score"))
+    before = (
+        Window.partitionBy("user_id")
+        .orderBy(F.col("undated").desc(), F.col("day").asc(), F.col("post_type").asc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = segments.select(
+        *seg_keys, F.coalesce(F.sum("segment_score").over(before), F.lit(0)).alias("offset")
+    )
+    return local.join(offsets, seg_keys, "inner").select(
         *LEDGER_COLUMNS, (F.col("offset") + F.col("local_total")).cast("long").alias("total_score")
     )
 
