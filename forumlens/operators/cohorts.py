@@ -153,3 +153,19 @@ def user_activity_summary(questions: DataFrame, answers: DataFrame, active_disti
         "last_post_date",
         F.coalesce(F.col("active"), F.lit(False)).alias("active"),
     )
+
+
+def monthly_activity(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Posts and distinct posting users per calendar month and post type.
+
+    Undated posts are left out; ownerless posts count as posts but not as
+    users. The distinct count is exact: users are first grouped per
+    (month, type, user), so a prolific user adds one row per month.
+    """
+    posts = questions.select(F.lit("question").alias("post_type"), "user_id", "creation_date").unionByName(
+        answers.select(F.lit("answer").alias("post_type"), "user_id", "creation_date")
+    ).where(F.col("creation_date").isNotNull())
+    return posts.groupBy(F.trunc("creation_date", "month").alias("month"), "post_type").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_distinct("user_id").alias("distinct_users"),
+    )

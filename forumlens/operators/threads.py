@@ -116,3 +116,28 @@ def same_day_answers(questions: DataFrame, answers: DataFrame) -> DataFrame:
     return q.join(a, ["question_id", "creation_date"], "inner").select(
         "question_id", "user_id", "creation_date", "answer_id", "answer_user_id"
     )
+
+
+def first_answer_delay(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Days from asking to the first answer, per answered question id.
+
+    Both sides are reduced to one row per question id first (earliest dated
+    question row, earliest dated answer), so the join is one-to-one. An answer
+    dated before its question gives a negative delay.
+    """
+    asked = (
+        questions.where(F.col("question_id").isNotNull() & F.col("creation_date").isNotNull())
+        .groupBy("question_id")
+        .agg(F.min("creation_date").alias("asked_date"))
+    )
+    answered = (
+        answers.where(F.col("question_id").isNotNull() & F.col("creation_date").isNotNull())
+        .groupBy("question_id")
+        .agg(F.min("creation_date").alias("first_answer_date"))
+    )
+    return asked.join(answered, "question_id", "inner").select(
+        "question_id",
+        "asked_date",
+        "first_answer_date",
+        F.datediff("first_answer_date", "asked_date").alias("delay_days"),
+    )

@@ -68,6 +68,11 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and distinct posting users per month and post type."""
+    return ops.monthly_activity(questions(spark, data_dir), answers(spark, data_dir))
+
+
 _THREADS = f"""
 WITH {CLEANED_POSTS_SQL},
 threads AS (
@@ -153,3 +158,15 @@ SELECT p.user_id,
 FROM posts p LEFT JOIN active a ON p.user_id = a.user_id
 GROUP BY p.user_id
 """
+
+MONTHLY_ACTIVITY_SQL = f"""
+WITH {CLEANED_POSTS_SQL},
+posts AS (
+  SELECT 'question' AS post_type, user_id, creation_date FROM questions
+  UNION ALL
+  SELECT 'answer', user_id, creation_date FROM answers
+)
+SELECT CAST(date_trunc('month', creation_date) AS DATE) AS month, post_type,
+       count(*) AS posts, count(DISTINCT user_id) AS distinct_users
+FROM posts WHERE creation_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -51,6 +51,11 @@ def same_day_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.same_day_answers(questions(spark, data_dir), answers(spark, data_dir))
 
 
+def first_answer_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from asking to the first answer, per answered question."""
+    return ops.first_answer_delay(questions(spark, data_dir), answers(spark, data_dir))
+
+
 ANSWERS_PER_QUESTION_SQL = f"""
 WITH {CLEANED_POSTS_SQL}
 SELECT question_id, count(*) AS answer_count FROM answers GROUP BY question_id
@@ -103,3 +108,14 @@ SELECT q.question_id, q.user_id, q.creation_date, a.answer_id, a.user_id AS answ
 FROM questions q JOIN answers a ON q.question_id = a.question_id
 WHERE a.creation_date = q.creation_date
 """
+
+FIRST_ANSWER_DELAY_SQL = f"""
+WITH {CLEANED_POSTS_SQL},
+asked AS (SELECT question_id, min(creation_date) AS asked_date FROM questions
+          WHERE question_id IS NOT NULL AND creation_date IS NOT NULL GROUP BY question_id),
+answered AS (SELECT question_id, min(creation_date) AS first_answer_date FROM answers
+             WHERE question_id IS NOT NULL AND creation_date IS NOT NULL GROUP BY question_id)
+SELECT q.question_id, asked_date, first_answer_date,
+       CAST(first_answer_date - asked_date AS INTEGER) AS delay_days
+FROM asked q JOIN answered a ON q.question_id = a.question_id
+"""
