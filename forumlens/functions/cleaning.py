@@ -4,6 +4,9 @@ All of them are native Spark expressions, safe under ANSI mode: a value that
 cannot be read becomes NULL instead of failing the job.
 """
 
+import datetime
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,13 +65,10 @@ def is_missing_marker(c) -> Column:
 
 def day_first_literal(text: str):
     """Parse a day-first bound given as a parameter; raise on a bad bound."""
-    import datetime as _dt
-    import re
-
     for shape, fmt in ((_DAY_FIRST, "%d-%m-%Y"), (_ISO_DAY, "%Y-%m-%d")):
         if isinstance(text, str) and re.match(shape, text):
             try:
-                return _dt.datetime.strptime(text, fmt).date()
+                return datetime.datetime.strptime(text, fmt).date()
             except ValueError:
                 break
     raise ValueError(f"not a dd-MM-yyyy or yyyy-MM-dd date: {text!r}")

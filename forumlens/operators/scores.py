@@ -111,18 +111,22 @@ def _in_range(ledger: DataFrame, start: str, end: str) -> DataFrame:
     return rows.groupBy("user_id").agg(F.sum("score").cast("long").alias("total_score"))
 
 
-def user_scores_in_range(ledger: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+def user_scores_in_range(
+    ledger: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END, include_answers: bool = True
+) -> DataFrame:
     """Per user, the score of ledger rows dated in [start, end], both days included.
 
     Bounds are day-first text (``dd-MM-yyyy``; ISO also accepted); a bad bound
-    raises instead of matching nothing.
+    raises instead of matching nothing. ``include_answers=False`` counts
+    questions only.
     """
-    return _in_range(ledger, start, end)
+    rows = ledger if include_answers else ledger.where(F.col("post_type") == "question")
+    return _in_range(rows, start, end)
 
 
 def question_scores_in_range(ledger: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """As :func:`user_scores_in_range` with only questions counted."""
-    return _in_range(ledger.where(F.col("post_type") == "question"), start, end)
+    return user_scores_in_range(ledger, start, end, include_answers=False)
 
 
 def period_bounds(periods: DataFrame) -> DataFrame:

@@ -22,14 +22,21 @@ from forumlens.operators.ranking import top_k
 
 # Largest vocabulary turned into inline expressions (one test per term per body).
 MAX_VOCABULARY = 256
+# Vocabularies already read from files in this process, by file list.
+_VOCABULARIES: dict[tuple, tuple] = {}
 
 
 def load_vocabulary(terms: DataFrame, max_terms: int = MAX_VOCABULARY) -> list[str]:
     """The vocabulary terms in ``term_pos`` order, each once.
 
     The table is read through a limit one past ``max_terms``, so at most that
-    many rows ever reach the driver; a larger vocabulary is refused.
+    many rows ever reach the driver; a larger vocabulary is refused. A table
+    read from files is loaded once per set of files in a process.
     """
+    files = tuple(sorted(terms.inputFiles()))
+    key = (files, max_terms)
+    if files and key in _VOCABULARIES:
+        return list(_VOCABULARIES[key])
     rows = (
         terms.where(F.col("term").isNotNull())
         .orderBy("term_pos")
@@ -43,6 +50,8 @@ def load_vocabulary(terms: DataFrame, max_terms: int = MAX_VOCABULARY) -> list[s
     for r in rows:
         if r.term not in seen:
             seen.append(r.term)
+    if files:
+        _VOCABULARIES[key] = tuple(seen)
     return seen
 
 

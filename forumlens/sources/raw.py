@@ -22,6 +22,11 @@ CSV_EXPORT_OPTIONS = {
 }
 
 
+# Files already found to match their declared schema in this process, keyed
+# by path, listed files and schema, so repeated jobs skip the footer read.
+_VERIFIED: set[tuple] = set()
+
+
 class SchemaMismatch(ValueError):
     """The stored file does not carry the declared columns and types."""
 
@@ -47,13 +52,18 @@ def read_with_schema(
 ) -> DataFrame:
     """Read ``path`` with a declared schema, rejecting a mismatched file.
 
-    Parquet footers are compared with the declared schema before the scan;
-    CSV headers are checked by the reader itself (``enforceSchema=false``) and
-    any malformed record fails the read.
+    Parquet footers are compared with the declared schema before the scan
+    (once per set of files in a process); CSV headers are checked by the
+    reader itself (``enforceSchema=false``) and any malformed record fails
+    the read.
     """
     if fmt == "parquet":
-        check_schema(spark.read.options(**options).parquet(path).schema, schema, path)
-        return spark.read.schema(schema).options(**options).parquet(path)
+        declared = spark.read.schema(schema).options(**options).parquet(path)
+        key = (path, tuple(sorted(declared.inputFiles())), schema.simpleString())
+        if key not in _VERIFIED:
+            check_schema(spark.read.options(**options).parquet(path).schema, schema, path)
+            _VERIFIED.add(key)
+        return declared
     if fmt == "csv":
         opts = {**CSV_EXPORT_OPTIONS, **options}
         return spark.read.schema(schema).options(**opts).csv(path)

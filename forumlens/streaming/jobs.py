@@ -9,14 +9,15 @@ neither loses nor double-counts rows. Nothing is dropped for lateness: the
 jobs key state by post and user, not by event time.
 
 Each ``start_*`` function starts the streaming queries and returns them; by
-default they process what is available and stop (``available_now=True``),
-otherwise they keep running on ``trigger_interval``. Each ``*_view`` function
+default they process what is available and stop (``Trigger()``), otherwise
+they keep running on an interval (``Trigger(available_now=False)``). Each ``*_view`` function
 reads the current result from the sinks as a batch DataFrame.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -92,7 +93,8 @@ def _read_rows(spark: SparkSession, store: StreamStore, name: str, schema: Struc
     path = store.table(name)
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:  # the sink folder appears with the first committed batch
+    except AnalysisException:
+        # The sink folder appears with the first committed batch.
         return spark.createDataFrame([], schema)
 
 
