@@ -3,7 +3,7 @@ cleaned in the same lazy plan.
 
 The SQL fragments restate the cleaning rules for DuckDB over tables with the raw
 names (``raw_questions``, ``raw_answers``, ``language_terms``,
-``report_periods``); the reference queries of the jobs build on them.
+``report_periods``); the DuckDB statements kept beside the jobs build on them.
 """
 
 from pyspark.sql import DataFrame, SparkSession

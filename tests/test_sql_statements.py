@@ -49,7 +49,7 @@ def test_every_module_has_checked_jobs():
 
 
 @pytest.mark.parametrize(("job", "sql"), list(_pairs()))
-def test_job_matches_reference_sql(spark, small, duck, job, sql):
+def test_job_matches_its_sql(spark, small, duck, job, sql):
     df = job(spark, small)
     got = df.collect()
     cur = duck.execute(sql)
