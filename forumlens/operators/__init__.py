@@ -1,0 +1 @@
+"""The analyses, as functions from cleaned DataFrames to DataFrames."""

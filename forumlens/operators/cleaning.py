@@ -49,14 +49,28 @@ def posts_missing_owner(raw_questions: DataFrame, raw_answers: DataFrame) -> Dat
     return pick(raw_questions, "question").unionByName(pick(raw_answers, "answer"))
 
 
-def _failing(raw: DataFrame, post_type: str, field: str, typed) -> DataFrame:
-    value = F.col(field)
-    bad = value.isNotNull() & ~is_missing_marker(value) & typed.isNull()
-    return raw.where(bad).select(
-        F.lit(post_type).alias("post_type"),
-        F.col("Id").alias("post_id"),
-        F.lit(field).alias("field"),
-        value.alias("raw_value"),
+def _failed(value, typed):
+    return value.isNotNull() & ~is_missing_marker(value) & typed.isNull()
+
+
+def _field_checks(raw: DataFrame, post_type: str, checks: list[tuple]) -> DataFrame:
+    """One pass over ``raw``: each row carries an array of (field, raw value,
+    failed) entries, exploded and kept where the check failed."""
+    entries = F.array(
+        *[
+            F.struct(F.lit(field).alias("field"), value.cast("string").alias("raw_value"), failed.alias("failed"))
+            for field, value, failed in checks
+        ]
+    )
+    return (
+        raw.select(F.col("Id").alias("post_id"), F.explode(entries).alias("check"))
+        .where("check.failed")
+        .select(
+            F.lit(post_type).alias("post_type"),
+            "post_id",
+            F.col("check.field").alias("field"),
+            F.col("check.raw_value").alias("raw_value"),
+        )
     )
 
 
@@ -65,25 +79,22 @@ def quarantine_fields(raw_questions: DataFrame, raw_answers: DataFrame) -> DataF
 
     A field fails when it is neither NULL nor the missing marker yet cleaning
     cannot type it; an answer also fails when it names no parent at all.
-    Only the failing fields are reported; cleaning still keeps every row.
+    Each table is scanned once; only the failing fields are reported, and
+    cleaning still keeps every row.
     """
-    checks = [
-        _failing(raw_questions, "question", "OwnerUserId", lenient_id("OwnerUserId")),
-        _failing(raw_questions, "question", "CreationDate", iso_date("CreationDate")),
-        _failing(raw_questions, "question", "ClosedDate", iso_date("ClosedDate")),
-        _failing(raw_answers, "answer", "OwnerUserId", lenient_id("OwnerUserId")),
-        _failing(raw_answers, "answer", "CreationDate", iso_date("CreationDate")),
-        raw_answers.where(F.col("ParentId").isNull()).select(
-            F.lit("answer").alias("post_type"),
-            F.col("Id").alias("post_id"),
-            F.lit("ParentId").alias("field"),
-            F.lit(None).cast("string").alias("raw_value"),
-        ),
+    def typed_checks(*fields):
+        return [
+            (name, F.col(name), _failed(F.col(name), lenient_id(name) if name == "OwnerUserId" else iso_date(name)))
+            for name in fields
+        ]
+
+    question_checks = typed_checks("OwnerUserId", "CreationDate", "ClosedDate")
+    answer_checks = typed_checks("OwnerUserId", "CreationDate") + [
+        ("ParentId", F.lit(None).cast("string"), F.col("ParentId").isNull())
     ]
-    out = checks[0]
-    for part in checks[1:]:
-        out = out.unionByName(part)
-    return out
+    return _field_checks(raw_questions, "question", question_checks).unionByName(
+        _field_checks(raw_answers, "answer", answer_checks)
+    )
 
 
 def _row_fingerprint(df: DataFrame):

@@ -1,0 +1,2 @@
+"""Structured Streaming versions of the batch jobs, with checkpointed state and
+exactly-once sinks."""
