@@ -1,8 +1,8 @@
 """Ingest jobs: store cleaned tables, audit raw posts, bucketed storage.
 
-Stored tables go under the session's shared folder (``spark.checkpoint.dir``),
-in a folder derived from the data folder, so a rerun over the same data
-replaces them instead of appending.
+Stored tables go under the session's shared folder (``spark.checkpoint.dir``)
+and are named in the catalog after the table and the data folder they come
+from; a rerun over the same data re-points the names to its own rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +19,37 @@ from forumlens.plans.inputs import (
     raw_questions,
 )
 from forumlens.session import dataset_key, shared_path
-from forumlens.sources.tables import read_catalog_table, replace_table, save_bucketed
+from forumlens.sources.tables import read_catalog_table, save_bucketed, store_table
 
 BUCKETS = 16
 
 
-def stored_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where the job stores table ``name`` cleaned from ``data_dir``."""
+def stored_table_name(data_dir: str, name: str) -> str:
+    """Catalog name of table ``name`` stored from ``data_dir``."""
+    return f"{name}_{dataset_key(data_dir)}"
+
+
+def stored_table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder under which the runs of a stored table are written."""
     return shared_path(spark, "tables", dataset_key(data_dir), name)
 
 
-def ingest_questions(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Clean the raw questions and store them as the questions table (replacing it).
+def _store(spark: SparkSession, df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    return store_table(df, stored_table_name(data_dir, name), stored_table_location(spark, data_dir, name))
+
 
-    Returns the stored rows, read back from the columnar table.
+def ingest_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw questions and store them as the questions table.
+
+    A rerun replaces the table's rows; returns the stored rows, read back from
+    the columnar table.
     """
-    path = out_path or stored_table_path(spark, data_dir, "questions")
-    return replace_table(questions(spark, data_dir), path)
+    return _store(spark, questions(spark, data_dir), data_dir, "questions")
 
 
-def ingest_answers(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Clean the raw answers and store them as the answers table (replacing it)."""
-    path = out_path or stored_table_path(spark, data_dir, "answers")
-    return replace_table(answers(spark, data_dir), path)
+def ingest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw answers and store them as the answers table."""
+    return _store(spark, answers(spark, data_dir), data_dir, "answers")
 
 
 def posts_missing_owner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +57,13 @@ def posts_missing_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.posts_missing_owner(raw_questions(spark, data_dir), raw_answers(spark, data_dir))
 
 
-def quarantine_bad_posts(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def quarantine_bad_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every present-but-unusable raw field in a quarantine table.
 
     The table lives apart from the cleaned tables, which keep every raw row.
     """
-    path = out_path or stored_table_path(spark, data_dir, "quarantine")
     bad = ops.quarantine_fields(raw_questions(spark, data_dir), raw_answers(spark, data_dir))
-    return replace_table(bad, path)
+    return _store(spark, bad, data_dir, "quarantine")
 
 
 def duplicate_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,17 +80,18 @@ def bucketed_well_answered(spark: SparkSession, data_dir: str, buckets: int = BU
     """Well-answered questions computed from tables bucketed on ``question_id``.
 
     Cleaned questions and answers are stored as catalog tables split into
-    ``buckets`` on ``question_id`` and sorted by it (a rerun overwrites them),
+    ``buckets`` on ``question_id`` and sorted by it (a rerun replaces them),
     then read back by name. With both sides bucketed alike, counting answers
     per question and joining the counts to the questions need no shuffle.
     """
-    key = dataset_key(data_dir)
-    q_table, a_table = f"questions_bucketed_{key}", f"answers_bucketed_{key}"
-    save_bucketed(questions(spark, data_dir), q_table, "question_id", buckets,
-                  stored_table_path(spark, data_dir, "questions_bucketed"))
-    save_bucketed(answers(spark, data_dir), a_table, "question_id", buckets,
-                  stored_table_path(spark, data_dir, "answers_bucketed"))
-    return well_answered_questions(read_catalog_table(spark, q_table), read_catalog_table(spark, a_table))
+    tables = {}
+    for name, rows in (("questions_bucketed", questions(spark, data_dir)), ("answers_bucketed", answers(spark, data_dir))):
+        tables[name] = stored_table_name(data_dir, name)
+        save_bucketed(rows, tables[name], "question_id", buckets, stored_table_location(spark, data_dir, name))
+    return well_answered_questions(
+        read_catalog_table(spark, tables["questions_bucketed"]),
+        read_catalog_table(spark, tables["answers_bucketed"]),
+    )
 
 
 INGEST_QUESTIONS_SQL = f"""

@@ -8,7 +8,7 @@ from forumlens.sources.raw import (
     read_with_schema,
     table_path,
 )
-from forumlens.sources.tables import read_catalog_table, replace_table, save_bucketed
+from forumlens.sources.tables import read_catalog_table, save_bucketed, store_table
 
 __all__ = [
     "SchemaMismatch",
@@ -18,7 +18,7 @@ __all__ = [
     "read_forum_collections",
     "read_raw",
     "read_with_schema",
-    "replace_table",
     "save_bucketed",
+    "store_table",
     "table_path",
 ]

@@ -1,42 +1,66 @@
-"""Writers and catalog readers for the cleaned, columnar tables."""
+"""Stored tables: cleaned data written once per run and named in the catalog.
+
+A table name always points at the rows of its latest run. Each run writes a
+new folder under the table's location and re-points the name to it, so a
+rerun replaces the table (readers never see old and new rows together, and
+nothing is appended) without deleting any earlier files. Earlier runs' folders
+stay until their owner removes them.
+"""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path``, replacing what was there; return the stored rows.
+def _run_folder(location: str) -> str:
+    return f"{location.rstrip('/')}/run-{uuid.uuid4().hex}"
+
+
+def _drop_name(spark: SparkSession, table: str) -> None:
+    # Tables made here are external, so dropping the name keeps every file.
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
 
-    Overwrite mode makes a reload idempotent: rerunning never appends copies.
+
+def store_table(df: DataFrame, table: str, location: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` into a new folder under ``location`` and point ``table`` at it.
+
+    Returns the stored rows, read back by name.
     """
-    df.write.format(fmt).mode("overwrite").save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    spark = df.sparkSession
+    folder = _run_folder(location)
+    df.write.format(fmt).mode("errorifexists").save(folder)
+    _drop_name(spark, table)
+    spark.catalog.createTable(table, path=folder, source=fmt)
+    return spark.table(table)
 
 
 def save_bucketed(
     df: DataFrame,
     table: str,
     key: str,
-    buckets: int = 16,
-    path: str | None = None,
+    buckets: int,
+    location: str,
     fmt: str = "parquet",
 ) -> None:
-    """Store ``df`` as a catalog table split into ``buckets`` on ``key``, sorted by it.
+    """Store ``df`` as catalog table ``table`` split into ``buckets`` on ``key``,
+    sorted by it within each bucket, in a new folder under ``location``.
 
     Rows are first hash-partitioned the way the buckets are, so each writer
     task produces one file per bucket instead of one per bucket per task.
-    Joins between tables bucketed alike on ``key`` then need no shuffle.
-    A rerun overwrites the table.
+    Joins and aggregations on ``key`` between tables bucketed alike then need
+    no shuffle. A rerun re-points the name to the new rows.
     """
-    writer = (
+    spark = df.sparkSession
+    _drop_name(spark, table)
+    (
         df.repartition(buckets, key)
         .write.format(fmt)
         .bucketBy(buckets, key)
         .sortBy(key)
-        .mode("overwrite")
+        .mode("errorifexists")
+        .option("path", _run_folder(location))
+        .saveAsTable(table)
     )
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
 
 
 def read_catalog_table(spark: SparkSession, table: str) -> DataFrame:

@@ -14,8 +14,8 @@ from forumlens.sources import (
     read_collection,
     read_csv_export,
     read_with_schema,
-    replace_table,
     save_bucketed,
+    store_table,
 )
 
 
@@ -63,11 +63,14 @@ def test_csv_header_mismatch_is_rejected(spark, scratch):
         read_csv_export(spark, path, "raw_questions").collect()
 
 
-def test_replace_table_never_appends(spark, small, scratch):
-    path = os.path.join(scratch, "questions")
-    first = replace_table(questions(spark, small), path).count()
-    second = replace_table(questions(spark, small), path).count()
-    assert first == second == raw_questions(spark, small).count()
+def test_stored_table_is_replaced_not_appended(spark, small, scratch):
+    location = os.path.join(scratch, "questions")
+    first = store_table(questions(spark, small), "questions_store_test", location).count()
+    second = store_table(questions(spark, small), "questions_store_test", location)
+    assert first == second.count() == raw_questions(spark, small).count()
+    # Both runs' files stay; the name reads the latest run only.
+    assert len([d for d in os.listdir(location) if d.startswith("run-")]) == 2
+    assert spark.table("questions_store_test").count() == first
 
 
 def test_document_reader_drops_store_key(spark, small, scratch):
@@ -88,6 +91,6 @@ def test_bucketed_tables_read_back_whole(spark, small, scratch):
     _same(qb, q)
     _same(ab, a)
     _same(well_answered_questions(qb, ab), well_answered_questions(q, a))
-    # A rerun overwrites the stored table instead of adding to it.
+    # A rerun replaces the stored table instead of adding to it.
     save_bucketed(q, "questions_bucketed_test", "question_id", 16, os.path.join(scratch, "qb"))
     assert read_catalog_table(spark, "questions_bucketed_test").count() == q.count()
