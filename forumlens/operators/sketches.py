@@ -13,10 +13,11 @@ undercounts the true count by at most ``T / (capacity + 1)`` for T links.
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.operators.threads import answers_per_question
+from forumlens.session import cut_lineage
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -43,11 +44,12 @@ def approx_daily_active_users(ledger: DataFrame, rsd: float = 0.02) -> DataFrame
     )
 
 
-def answer_count_quantiles(answers: DataFrame, quantiles=QUANTILES, accuracy: int = 10_000) -> DataFrame:
+def answer_count_quantiles(answers: DataFrame, quantiles=QUANTILES, accuracy: int = 1_000) -> DataFrame:
     """Approximate quantiles of answers per answered question.
 
     Each value is an actual answer count whose rank is within
-    ``n / accuracy`` of ``q * n``.
+    ``n / accuracy`` of ``q * n``. The per-task summaries merged in the final
+    step grow with ``accuracy``, not with the data, so it stays modest.
     """
     counts = answers_per_question(answers).where(F.col("question_id").isNotNull())
     values = counts.agg(
@@ -106,11 +108,11 @@ def approx_top_domains(
     summaries = domains.select("domain").mapInPandas(
         _misra_gries(capacity), "domain string, link_count long"
     )
-    merged = summaries.groupBy("domain").agg(F.sum("link_count").alias("link_count"))
-    total = F.sum(F.when(F.col("domain").isNull(), F.col("link_count"))).over(Window.partitionBy())
+    # Summaries are merged by domain across tasks and kept as a checkpoint;
+    # the link total (the NULL-domain row) is read back as one number.
+    merged = cut_lineage(summaries.groupBy("domain").agg(F.sum("link_count").alias("link_count")))
+    total = merged.where(F.col("domain").isNull()).agg(F.sum("link_count")).first()[0] or 0
     cut = (reject_below + support - slack) / 2
-    return (
-        merged.withColumn("total_links", total)
-        .where(F.col("domain").isNotNull() & (F.col("link_count") >= F.col("total_links") * cut))
-        .select("domain", F.col("link_count").cast("long").alias("link_count"))
-    )
+    return merged.where(
+        F.col("domain").isNotNull() & (F.col("link_count") >= F.lit(total * cut))
+    ).select("domain", F.col("link_count").cast("long").alias("link_count"))
