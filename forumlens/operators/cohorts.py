@@ -169,3 +169,32 @@ def monthly_activity(questions: DataFrame, answers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("posts"),
         F.count_distinct("user_id").alias("distinct_users"),
     )
+
+
+def user_retention(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Monthly cohorts of first-time posters and how many post again later.
+
+    A user's cohort is the month of their first dated post (question or
+    answer). For every cohort and every later month offset with activity,
+    ``active_users`` counts the cohort's users posting in that month;
+    offset 0 is the cohort itself, so its count is the cohort size.
+
+    Posts are first reduced to distinct (user, month) rows, so the busiest
+    user adds one row per active month, not one per post.
+    """
+    months = (
+        questions.select("user_id", "creation_date")
+        .unionByName(answers.select("user_id", "creation_date"))
+        .where(F.col("user_id").isNotNull() & F.col("creation_date").isNotNull())
+        .select("user_id", F.trunc("creation_date", "month").alias("month"))
+        .distinct()
+    )
+    first = months.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    offsets = months.join(first, "user_id").select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_after"),
+        "user_id",
+    )
+    return offsets.groupBy("cohort_month", "months_after").agg(
+        F.count(F.lit(1)).alias("active_users")
+    )

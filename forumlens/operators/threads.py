@@ -141,3 +141,40 @@ def first_answer_delay(questions: DataFrame, answers: DataFrame) -> DataFrame:
         "first_answer_date",
         F.datediff("first_answer_date", "asked_date").alias("delay_days"),
     )
+
+
+def best_answers(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each answered question's top-scored answer and its lead over the next.
+
+    The best answer has the highest score, ties going to the smaller answer id;
+    ``runner_up_score`` is the highest score among the question's answers with
+    another id (repeated copies of the best answer do not count; NULL when
+    there is none), and ``margin`` the difference. Only answers
+    whose question exists count, as in the threads; both steps are
+    aggregations per question, so a huge thread is reduced map-side.
+    """
+    known = questions.select("question_id").where(F.col("question_id").isNotNull()).distinct()
+    scored = answers.select("question_id", "answer_id", "score").join(known, "question_id", "left_semi")
+    best = scored.groupBy("question_id").agg(
+        F.max_by(F.struct("score", "answer_id"), F.struct(F.col("score"), -F.col("answer_id"))).alias("best"),
+        F.count(F.lit(1)).alias("answer_count"),
+    ).select(
+        "question_id",
+        F.col("best.answer_id").alias("best_answer_id"),
+        F.col("best.score").alias("best_score"),
+        "answer_count",
+    )
+    others = (
+        scored.join(best.select("question_id", "best_answer_id"), "question_id")
+        .where(F.col("answer_id") != F.col("best_answer_id"))
+        .groupBy("question_id")
+        .agg(F.max("score").alias("runner_up_score"))
+    )
+    return best.join(others, "question_id", "left").select(
+        "question_id",
+        "best_answer_id",
+        "best_score",
+        "runner_up_score",
+        (F.col("best_score") - F.col("runner_up_score")).alias("margin"),
+        "answer_count",
+    )

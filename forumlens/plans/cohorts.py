@@ -73,6 +73,11 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_activity(questions(spark, data_dir), answers(spark, data_dir))
 
 
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly first-post cohorts and their activity in later months."""
+    return ops.user_retention(questions(spark, data_dir), answers(spark, data_dir))
+
+
 _THREADS = f"""
 WITH {CLEANED_POSTS_SQL},
 threads AS (
@@ -170,3 +175,18 @@ SELECT CAST(date_trunc('month', creation_date) AS DATE) AS month, post_type,
        count(*) AS posts, count(DISTINCT user_id) AS distinct_users
 FROM posts WHERE creation_date IS NOT NULL GROUP BY 1, 2
 """
+
+USER_RETENTION_SQL = f"""
+WITH {CLEANED_POSTS_SQL},
+months AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', creation_date) AS DATE) AS month FROM (
+    SELECT user_id, creation_date FROM questions UNION ALL SELECT user_id, creation_date FROM answers
+  ) WHERE user_id IS NOT NULL AND creation_date IS NOT NULL
+),
+first AS (SELECT user_id, min(month) AS cohort_month FROM months GROUP BY user_id)
+SELECT f.cohort_month,
+       CAST(datediff('month', f.cohort_month, m.month) AS INTEGER) AS months_after,
+       count(*) AS active_users
+FROM months m JOIN first f ON m.user_id = f.user_id
+GROUP BY 1, 2
+"""

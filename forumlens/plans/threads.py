@@ -56,6 +56,11 @@ def first_answer_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.first_answer_delay(questions(spark, data_dir), answers(spark, data_dir))
 
 
+def best_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each answered question's top-scored answer and its margin over the next."""
+    return ops.best_answers(questions(spark, data_dir), answers(spark, data_dir))
+
+
 ANSWERS_PER_QUESTION_SQL = f"""
 WITH {CLEANED_POSTS_SQL}
 SELECT question_id, count(*) AS answer_count FROM answers GROUP BY question_id
@@ -119,3 +124,25 @@ SELECT q.question_id, asked_date, first_answer_date,
        CAST(first_answer_date - asked_date AS INTEGER) AS delay_days
 FROM asked q JOIN answered a ON q.question_id = a.question_id
 """
+
+BEST_ANSWERS_SQL = f"""
+WITH {CLEANED_POSTS_SQL},
+scored AS (
+  SELECT question_id, answer_id, score FROM answers
+  WHERE question_id IN (SELECT question_id FROM questions WHERE question_id IS NOT NULL)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, answer_id ASC) AS rn,
+         count(*) OVER (PARTITION BY question_id) AS answer_count
+  FROM scored
+),
+best AS (SELECT question_id, answer_id AS best_answer_id, score AS best_score, answer_count FROM ranked WHERE rn = 1),
+others AS (
+  SELECT s.question_id, max(s.score) AS runner_up_score
+  FROM scored s JOIN best b ON s.question_id = b.question_id
+  WHERE s.answer_id <> b.best_answer_id GROUP BY s.question_id
+)
+SELECT b.question_id, best_answer_id, best_score, runner_up_score,
+       best_score - runner_up_score AS margin, answer_count
+FROM best b LEFT JOIN others o ON b.question_id = o.question_id
+"""
