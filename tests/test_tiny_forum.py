@@ -120,3 +120,36 @@ def test_orphans_and_activity(forum):
     assert (summary[20].questions_asked, summary[20].answers_given, summary[20].answer_score) == (1, 3, 106)
     assert summary[10].active and summary[30].active and not summary[20].active
     assert summary[40].first_post_date == D(2007, 12, 31)
+
+
+def test_best_answers(forum):
+    q, a = forum
+    got = {r.question_id: tuple(r)[1:] for r in threads.best_answers(q, a).collect()}
+    # Question 1: 103 (11) beats two answers of 3; the orphan 106 never counts.
+    assert got == {
+        1: (103, 11, 3, 8, 3),
+        2: (104, 12, None, None, 1),
+        3: (105, 50, 10, 40, 2),
+    }
+
+
+def test_user_retention(forum):
+    q, a = forum
+    got = {(r.cohort_month, r.months_after, r.active_users) for r in cohorts.user_retention(q, a).collect()}
+    assert got == {
+        (D(2007, 12, 1), 0, 1),
+        (D(2007, 12, 1), 13, 1),
+        (D(2008, 1, 1), 0, 3),
+        (D(2008, 1, 1), 2, 1),
+        (D(2008, 1, 1), 12, 2),
+    }
+
+
+def test_first_answer_delay_and_monthly_activity(forum):
+    q, a = forum
+    delays = {r.question_id: r.delay_days for r in threads.first_answer_delay(q, a).collect()}
+    assert delays == {1: 0, 2: 0, 3: 0}
+    months = {(r.month, r.post_type): (r.posts, r.distinct_users) for r in cohorts.monthly_activity(q, a).collect()}
+    assert months[(D(2008, 1, 1), "answer")] == (3, 2)
+    assert months[(D(2009, 1, 1), "answer")] == (3, 2)
+    assert months[(D(2008, 6, 1), "question")] == (1, 0)
