@@ -75,14 +75,14 @@ def streaming_well_answered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_same_day_askers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Askers with many same-day answers, kept current by a streaming join and count."""
+    """Askers with many same-day answers, from per-day question and answer
+    counts kept current by streams over both tables."""
     store = _store(spark, "same_day_askers")
     jobs.await_all(
-        jobs.start_same_day_pairs(
+        jobs.start_same_day_state(
             spark, table_path(data_dir, "raw_questions"), table_path(data_dir, "raw_answers"), store
         )
     )
-    jobs.await_all(jobs.start_same_day_counts(spark, store))
     return jobs.same_day_askers_view(spark, store)
 
 

@@ -214,43 +214,66 @@ def well_answered_view(spark, store: StreamStore, more_than: int = 5) -> DataFra
     return questions.join(counts, "question_id", "inner").select(*QUESTIONS.fieldNames(), "answer_count")
 
 
-# Same-day askers: a stream-stream join, then a count per asker.
+# Same-day askers: both sides counted per (question, day), paired on reading.
 
-_PAIRS = StructType(
+_DAY = QUESTIONS["creation_date"].dataType
+_ASKED = StructType(
     [
         StructField("question_id", LongType()),
-        StructField("creation_date", QUESTIONS["creation_date"].dataType),
+        StructField("creation_date", _DAY),
         StructField("user_id", LongType()),
+        StructField("question_rows", LongType()),
     ]
 )
-_ASKERS = StructType([StructField("user_id", LongType()), StructField("same_day_count", LongType())])
+_ANSWERED = StructType(
+    [
+        StructField("question_id", LongType()),
+        StructField("creation_date", _DAY),
+        StructField("answer_rows", LongType()),
+    ]
+)
+
+
+def _dated_posts(df: DataFrame) -> DataFrame:
+    return df.where(F.col("question_id").isNotNull() & F.col("creation_date").isNotNull())
 
 
-def start_same_day_pairs(
+def start_same_day_state(
     spark, questions_source: str, answers_source: str, store: StreamStore, trigger: Trigger = Trigger()
 ):
-    """Pair questions and answers on (question id, calendar day) as either side
-    arrives; both sides stay in the join state, since an answer may come long
-    before or after its question."""
+    """Count question rows per (question, day, asker) and answer rows per
+    (question, day) as either side arrives.
+
+    These counts are all the pairing needs: the same-day pairs of a key number
+    question rows times answer rows. Keeping counts instead of the rows keeps
+    the state at one counter per key however many answers a thread draws,
+    and an answer that arrives long before or after its question still meets
+    it when the counts are read.
+    """
     questions = clean_questions(stream_table(spark, questions_source, "raw_questions", trigger.max_files_per_trigger))
     answers = clean_answers(stream_table(spark, answers_source, "raw_answers", trigger.max_files_per_trigger))
-    q = questions.select("question_id", "creation_date", "user_id").where(
-        F.col("question_id").isNotNull() & F.col("creation_date").isNotNull()
+    asked = _dated_posts(questions).groupBy("question_id", "creation_date", "user_id").agg(
+        F.count(F.lit(1)).alias("question_rows")
     )
-    a = answers.select("question_id", "creation_date").where(
-        F.col("question_id").isNotNull() & F.col("creation_date").isNotNull()
+    answered = _dated_posts(answers).groupBy("question_id", "creation_date").agg(
+        F.count(F.lit(1)).alias("answer_rows")
     )
-    pairs = q.join(a, ["question_id", "creation_date"], "inner").select(*_PAIRS.fieldNames())
-    return [_append_rows(pairs, store, "same_day_pairs", trigger)]
-
-
-def start_same_day_counts(spark, store: StreamStore, trigger: Trigger = Trigger()):
-    """Count the stored same-day pairs per asker, reading them as a stream."""
-    pairs = spark.readStream.schema(_PAIRS).parquet(store.table("same_day_pairs"))
-    counts = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("same_day_count"))
-    return [_update_log(counts, store, "same_day_counts", trigger)]
+    return [
+        _update_log(asked, store, "asked_days", trigger),
+        _update_log(answered, store, "answered_days", trigger),
+    ]
 
 
 def same_day_askers_view(spark, store: StreamStore, more_than: int = 5) -> DataFrame:
-    counts = current_values(spark, store.table("same_day_counts"), _ASKERS, ["user_id"], ["same_day_count"])
+    """Askers whose questions drew more than ``more_than`` same-day answers."""
+    asked = current_values(
+        spark, store.table("asked_days"), _ASKED, ["question_id", "creation_date", "user_id"], ["question_rows"]
+    )
+    answered = current_values(
+        spark, store.table("answered_days"), _ANSWERED, ["question_id", "creation_date"], ["answer_rows"]
+    )
+    pairs = asked.join(answered, ["question_id", "creation_date"], "inner")
+    counts = pairs.groupBy("user_id").agg(
+        F.sum(F.col("question_rows") * F.col("answer_rows")).alias("same_day_count")
+    )
     return counts.where(F.col("same_day_count") > more_than)

@@ -111,8 +111,7 @@ def test_well_answered(spark, small, waves, scratch):
 
 def test_same_day_askers(spark, small, waves, scratch):
     def start(src, store, trigger):
-        jobs.await_all(jobs.start_same_day_pairs(spark, src["raw_questions"], src["raw_answers"], store, trigger))
-        jobs.await_all(jobs.start_same_day_counts(spark, store, trigger))
+        jobs.await_all(jobs.start_same_day_state(spark, src["raw_questions"], src["raw_answers"], store, trigger))
 
     store = _run_in_waves(scratch, waves, start)
     _same(jobs.same_day_askers_view(spark, store), cohorts.same_day_askers(spark, small))
