@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.text import extract_links, term_flag
 from forumlens.operators.threads import answers_per_question
+from forumlens.session import cut_lineage
 
 # Numeric question features, all computed from question fields alone.
 # The predictor uses PREDICTOR_FEATURES; the rest describe questions for
@@ -123,6 +124,8 @@ def question_topic_clusters(
     dropped), hashed into TF-IDF vectors and joined with one indicator per
     vocabulary term; on unit-length vectors k-means groups the rows into
     ``topics`` clusters by direction (cosine similarity), not body length.
+    The vectors are computed once and kept as a checkpoint, so fitting and
+    assigning read them instead of re-parsing every body.
     Returns the question id, its topic and the vocabulary terms it mentions.
     """
     text = F.regexp_replace(F.coalesce(F.col("body"), F.lit("")), "<[^>]*>", " ")
@@ -135,16 +138,20 @@ def question_topic_clusters(
         else F.array().cast("array<string>").alias("keywords"),
         *flags,
     )
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern="[^A-Za-z0-9+#]+", minTokenLength=2),
-        StopWordsRemover(inputCol="words", outputCol="content_words"),
-        HashingTF(inputCol="content_words", outputCol="tf", numFeatures=hashed_words),
-        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
-        VectorAssembler(inputCols=["tfidf", *[f"term_{i}" for i in range(len(vocabulary))]], outputCol="raw_features"),
-        Normalizer(inputCol="raw_features", outputCol="features", p=2.0),
-        KMeans(featuresCol="features", predictionCol="topic", k=topics, seed=seed, maxIter=30, solver="row"),
-    ]
-    model = Pipeline(stages=stages).fit(prepared)
-    return model.transform(prepared).select(
-        "question_id", F.col("topic").cast("int").alias("topic"), "keywords"
+    featurize = Pipeline(
+        stages=[
+            RegexTokenizer(inputCol="text", outputCol="words", pattern="[^A-Za-z0-9+#]+", minTokenLength=2),
+            StopWordsRemover(inputCol="words", outputCol="content_words"),
+            HashingTF(inputCol="content_words", outputCol="tf", numFeatures=hashed_words),
+            IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
+            VectorAssembler(
+                inputCols=["tfidf", *[f"term_{i}" for i in range(len(vocabulary))]], outputCol="raw_features"
+            ),
+            Normalizer(inputCol="raw_features", outputCol="features", p=2.0),
+        ]
+    ).fit(prepared)
+    vectors = cut_lineage(featurize.transform(prepared).select("question_id", "keywords", "features"))
+    model = KMeans(featuresCol="features", predictionCol="topic", k=topics, seed=seed, maxIter=30, solver="row").fit(
+        vectors
     )
+    return model.transform(vectors).select("question_id", F.col("topic").cast("int").alias("topic"), "keywords")
