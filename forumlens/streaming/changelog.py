@@ -5,6 +5,10 @@ keys whose values changed. ``foreachBatch`` appends them to a Parquet log
 partitioned by batch id; a replayed batch (after a restart) overwrites its own
 partition, so no update is ever counted twice. The current value of a key is
 its row from the latest batch that touched it.
+
+The log grows by the keys each batch touches; reading the current values
+costs one aggregation over it. A long-running job can store that view as a
+table on a schedule and let readers use the table.
 """
 
 from collections.abc import Sequence

@@ -10,8 +10,9 @@ jobs key state by post and user, not by event time.
 
 Each ``start_*`` function starts the streaming queries and returns them; by
 default they process what is available and stop (``Trigger()``), otherwise
-they keep running on an interval (``Trigger(available_now=False)``). Each ``*_view`` function
-reads the current result from the sinks as a batch DataFrame.
+they keep running on an interval (``Trigger(available_now=False)``). Each
+``*_view`` function reads the current result from the sinks as a batch
+DataFrame.
 """
 
 from collections.abc import Sequence
