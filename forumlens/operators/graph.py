@@ -91,22 +91,24 @@ def page_rank(
     damping: float = DAMPING,
     tolerance: float = 1e-9,
     max_iterations: int = 500,
-    checkpoint_every: int = 10,
+    block: int = 10,
 ) -> DataFrame:
     """PageRank of the nodes on weighted edges (``src``, ``dst``, ``weight``).
 
-    rank(v) = (1-d)/N + d * (sum over u->v of rank(u) * w(u,v)/W(u) + D/N),
-    with W(u) the out-weight of u and D the rank held by nodes without
-    out-edges. Iterates until no rank moves by more than ``tolerance``
-    relative to itself; ranks sum to 1.
+    The ranks solve rank(v) = (1-d)/N + d * (sum over u->v of rank(u) *
+    w(u,v)/W(u) + D/N), with W(u) the out-weight of u and D the rank held by
+    nodes without out-edges; they sum to 1.
+
+    Teleporting and the spread of dangling rank are both uniform, so the ranks
+    are proportional to the solution y of y = 1/N + d * P'y, where P' moves rank
+    along the edges only. Iterating that needs no global sum per step: steps
+    run in blocks of ``block`` inside one job, a reliable checkpoint ends each
+    block, and one comparison per block stops the loop once no value moves by
+    more than ``tolerance`` relative to itself. One sum normalises at the end.
     """
     out_weight = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_weight"))
     nodes = cut_lineage(
-        edges.select(F.col("src").alias("node"))
-        .unionByName(edges.select(F.col("dst").alias("node")))
-        .distinct()
-        .join(out_weight, "node", "left")
-        .select("node", F.coalesce("out_weight", F.lit(0)).alias("out_weight"))
+        edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     )
     n = nodes.count()
     if n == 0:
@@ -115,29 +117,33 @@ def page_rank(
         edges.join(out_weight.withColumnRenamed("node", "src"), "src")
         .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
     )
-    ranks = nodes.select("node", "out_weight", F.lit(1.0 / n).alias("rank")).cache()
-    dangling = ranks.where(F.col("out_weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(1, max_iterations + 1):
+
+    def step(y: DataFrame) -> DataFrame:
         received = (
-            share.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            share.join(y.select(F.col("node").alias("src"), "y"), "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("rank")).alias("received"))
+            .agg(F.sum(F.col("share") * F.col("y")).alias("received"))
         )
-        base = (1.0 - damping) / n + damping * dangling / n
-        fresh = nodes.join(received, "node", "left").select(
-            "node", "out_weight", (F.lit(base) + damping * F.coalesce("received", F.lit(0.0))).alias("rank")
+        return nodes.join(received, "node", "left").select(
+            "node", (F.lit(1.0 / n) + damping * F.coalesce("received", F.lit(0.0))).alias("y")
         )
-        fresh = cut_lineage(fresh) if i % checkpoint_every == 0 else fresh.cache()
-        stats = (
-            fresh.join(ranks.select("node", F.col("rank").alias("old")), "node")
-            .agg(
-                F.sum(F.when(F.col("out_weight") == 0, F.col("rank"))).alias("dangling"),
-                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved"),
-            )
-            .first()
+
+    y = nodes.select("node", F.lit(1.0 / n).alias("y"))
+    done = 0
+    while True:
+        for _ in range(block - 1):
+            y = step(y)
+        y = cut_lineage(y)
+        following = step(y).cache()
+        moved = (
+            following.join(y.withColumnRenamed("y", "previous"), "node")
+            .agg(F.max(F.abs(F.col("y") - F.col("previous")) / F.col("y")))
+            .first()[0]
         )
-        ranks.unpersist()
-        ranks, dangling = fresh, stats.dangling or 0.0
-        if stats.moved <= tolerance:
+        y, done = following, done + block
+        if moved <= tolerance:
             break
-    return ranks.select(F.col("node").alias("user_id"), F.col("rank"))
+        if done >= max_iterations:
+            raise RuntimeError(f"ranks did not settle in {max_iterations} iterations")
+    total = y.agg(F.sum("y")).first()[0]
+    return y.select(F.col("node").alias("user_id"), (F.col("y") / F.lit(total)).alias("rank"))
