@@ -37,3 +37,19 @@ def test_every_question_gets_a_topic(spark, small):
     assert topics.count() == questions(spark, small).count()
     values = {r.topic for r in topics.select("topic").distinct().collect()}
     assert values <= set(range(8)) and len(values) > 1
+
+
+def test_clusters_separate_distinct_topics(spark):
+    from forumlens.operators.learning import question_topic_clusters
+    from forumlens.schemas import QUESTIONS
+
+    # Made-up questions on two topics with disjoint words and terms.
+    java = "<p>Java servlet spring bean maven jar classpath</p><pre><code>public static void</code></pre>"
+    python = "<p>Python pandas dataframe numpy django virtualenv pip</p>"
+    rows = [(i, 1, None, None, 0, "t", java if i % 2 else python) for i in range(1, 201)]
+    questions = spark.createDataFrame(rows, QUESTIONS)
+    topics = question_topic_clusters(questions, ["Java", "Python"], topics=2)
+    by_topic = {}
+    for r in topics.collect():
+        by_topic.setdefault(r.topic, set()).add(r.question_id % 2)
+    assert sorted(map(sorted, by_topic.values())) == [[0], [1]]

@@ -115,3 +115,41 @@ def test_same_day_askers(spark, small, waves, scratch):
 
     store = _run_in_waves(scratch, waves, start)
     _same(jobs.same_day_askers_view(spark, store), cohorts.same_day_askers(spark, small))
+
+
+def test_csv_landing_folder(spark, scratch):
+    from forumlens.operators.cleaning import clean_answers
+    from forumlens.schemas import RAW_ANSWERS
+    from forumlens.streaming.sources import stream_table
+
+    # Made-up answers; bodies span lines and carry quotes.
+    rows = [(i, str(i % 3), "2010-01-02T03:04:05Z", 7, i, f'<p>line\n"{i}"</p>') for i in range(1, 41)]
+    landing = os.path.join(scratch, "landing")
+    for part in range(2):
+        (
+            spark.createDataFrame(rows[part * 20:(part + 1) * 20], RAW_ANSWERS)
+            .coalesce(1)
+            .write.option("header", "true")
+            .option("escape", '"')
+            .csv(os.path.join(landing, f"wave{part}"))
+        )
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    for part in range(2):
+        folder = os.path.join(landing, f"wave{part}")
+        for name in os.listdir(folder):
+            if name.endswith(".csv"):
+                shutil.copy2(os.path.join(folder, name), os.path.join(incoming, f"{part}-{name}"))
+    stream = clean_answers(stream_table(spark, incoming, "raw_answers", max_files_per_trigger=1, fmt="csv"))
+    out = os.path.join(scratch, "out")
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", os.path.join(scratch, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    stored = spark.read.parquet(out)
+    assert stored.count() == 40
+    assert {r.body for r in stored.collect()} == {f'<p>line\n"{i}"</p>' for i in range(1, 41)}
