@@ -5,6 +5,8 @@ and are named in the catalog after the table and the data folder they come
 from; a rerun over the same data re-points the names to its own rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.operators import cleaning as ops
@@ -34,22 +36,26 @@ def stored_table_location(spark: SparkSession, data_dir: str, name: str) -> str:
     return shared_path(spark, "tables", dataset_key(data_dir), name)
 
 
-def _store(spark: SparkSession, df: DataFrame, data_dir: str, name: str) -> DataFrame:
-    return store_table(df, stored_table_name(data_dir, name), stored_table_location(spark, data_dir, name))
+def _store(spark: SparkSession, df: DataFrame, data_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    return store_table(
+        df, stored_table_name(data_dir, name), stored_table_location(spark, data_dir, name), partition_by=partition_by
+    )
 
 
-def ingest_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_questions(spark: SparkSession, data_dir: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Clean the raw questions and store them as the questions table.
 
     A rerun replaces the table's rows; returns the stored rows, read back from
-    the columnar table.
+    the columnar table. ``partition_by=["creation_date"]`` lays the table out
+    by day, so date-range jobs over it read only the days they need.
     """
-    return _store(spark, questions(spark, data_dir), data_dir, "questions")
+    return _store(spark, questions(spark, data_dir), data_dir, "questions", partition_by)
 
 
-def ingest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw answers and store them as the answers table."""
-    return _store(spark, answers(spark, data_dir), data_dir, "answers")
+def ingest_answers(spark: SparkSession, data_dir: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Clean the raw answers and store them as the answers table (see
+    :func:`ingest_questions` for ``partition_by``)."""
+    return _store(spark, answers(spark, data_dir), data_dir, "answers", partition_by)
 
 
 def posts_missing_owner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ stay until their owner removes them.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,17 +22,28 @@ def _drop_name(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def store_table(df: DataFrame, table: str, location: str, fmt: str = "parquet") -> DataFrame:
+def store_table(
+    df: DataFrame, table: str, location: str, fmt: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write ``df`` into a new folder under ``location`` and point ``table`` at it.
 
-    Returns the stored rows, read back by name.
+    With ``partition_by`` the rows are laid out in one folder per value of
+    those columns, so filters on them read only the matching folders. Returns
+    the stored rows, read back by name with the columns in their original
+    order.
     """
     spark = df.sparkSession
     folder = _run_folder(location)
-    df.write.format(fmt).mode("errorifexists").save(folder)
+    writer = df.write.format(fmt).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(folder)
     _drop_name(spark, table)
     spark.catalog.createTable(table, path=folder, source=fmt)
-    return spark.table(table)
+    if partition_by:
+        # Register the partition folders just written with the catalog.
+        spark.catalog.recoverPartitions(table)
+    return spark.table(table).select(*df.columns)
 
 
 def save_bucketed(

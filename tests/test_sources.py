@@ -94,3 +94,14 @@ def test_bucketed_tables_read_back_whole(spark, small, scratch):
     # A rerun replaces the stored table instead of adding to it.
     save_bucketed(q, "questions_bucketed_test", "question_id", 16, os.path.join(scratch, "qb"))
     assert read_catalog_table(spark, "questions_bucketed_test").count() == q.count()
+
+
+def test_partitioned_table_prunes_by_date(spark, small, scratch):
+    q = questions(spark, small)
+    stored = store_table(q, "questions_by_day_test", os.path.join(scratch, "by_day"), partition_by=["creation_date"])
+    assert stored.columns == q.columns
+    _same(stored, q)
+    one_day = stored.where(F.col("creation_date") == "2010-01-04")
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(creation_date" in plan
+    _same(one_day, q.where(F.col("creation_date") == "2010-01-04"))
