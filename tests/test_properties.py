@@ -102,3 +102,65 @@ def test_active_users_count_both_lists(spark, small):
     prolific = cohorts.prolific_answerers(spark, small).where(F.col("user_id").isNotNull()).count()
     askers = cohorts.same_day_askers(spark, small).where(F.col("user_id").isNotNull()).count()
     assert cohorts.active_users(spark, small).count() == prolific + askers
+
+
+VOCABULARY = ["Java", "Python", "C++", "C#", "Go", "Ruby", "Javascript", "PHP", "HTML", "CSS", "SQL"]
+
+url_text = st.one_of(
+    st.builds(
+        lambda scheme, host, port, path: f"{scheme}{host}{port}{path}",
+        st.sampled_from(["http://", "https://", "HTTP://", "httpss://", "ftp://", "", "/go/http://"]),
+        st.sampled_from(["a.example", "WWW.B.test", "c-d.example", "user@e.example", "f.example", ""]),
+        st.sampled_from(["", ":8080"]),
+        st.sampled_from(["", "/", "/x/y", "/p?q=1", "/#frag", "/a_b.c"]),
+    ),
+    st.text(alphabet="abc/:.?#-_ ", max_size=12),
+)
+html_text = st.one_of(
+    st.none(),
+    st.lists(
+        st.one_of(
+            st.builds(lambda u: f'<a href="{u}">x</a>', url_text),
+            st.builds(lambda u: f"<a href='{u}'>x</a>", url_text),
+            st.sampled_from(VOCABULARY + ["JavaScript", "MySQL", "Google", "python", "<p>", "</p>", "\n", " "]),
+        ),
+        max_size=8,
+    ).map("".join),
+)
+
+
+@CHECK
+@given(st.lists(html_text, min_size=50, max_size=150))
+def test_links_match_regular_expressions(spark, values):
+    from forumlens.functions import extract_links
+
+    strict = [re.findall(r'href="([0-9a-zA-Z_.:/]*)"', v or "") for v in values]
+    lenient = [re.findall(r'href="([^"]*)"', v or "") for v in values]
+    assert _run(spark, values, lambda c: extract_links(c, strict=True)) == strict
+    assert _run(spark, values, lambda c: extract_links(c, strict=False)) == lenient
+
+
+@CHECK
+@given(st.lists(url_text, min_size=50, max_size=150))
+def test_domains_match_regular_expressions(spark, values):
+    from forumlens.functions import lenient_host, link_domain
+
+    def strict(u):
+        found = re.search(r"https*://([a-zA-Z0-9.]+)/", u)
+        return found.group(1) if found else ""
+
+    def lenient(u):
+        found = re.match(r"(?i:https?)://(?:[^/?#]*@)?([^/:?#]*)", u)
+        return found.group(1).lower() if found else ""
+
+    assert _run(spark, values, link_domain) == [strict(u) for u in values]
+    assert _run(spark, values, lenient_host) == [lenient(u) for u in values]
+
+
+@CHECK
+@given(st.lists(html_text, min_size=50, max_size=150))
+def test_terms_match_substring_rule(spark, values):
+    from forumlens.functions import mentioned_terms
+
+    want = [[t for t in VOCABULARY if v is not None and t in v] for v in values]
+    assert _run(spark, values, lambda c: mentioned_terms(c, VOCABULARY)) == want
