@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions.text import extract_links, term_flag
+from forumlens.functions.text import extract_links, mentioned_terms, term_flag
 from forumlens.operators.threads import answers_per_question
 from forumlens.session import cut_lineage
 
@@ -133,9 +133,7 @@ def question_topic_clusters(
     prepared = questions.select(
         "question_id",
         text.alias("text"),
-        F.array_compact(F.array(*[F.when(term_flag("body", t), F.lit(t)) for t in vocabulary])).alias("keywords")
-        if vocabulary
-        else F.array().cast("array<string>").alias("keywords"),
+        mentioned_terms("body", vocabulary).alias("keywords"),
         *flags,
     )
     featurize = Pipeline(

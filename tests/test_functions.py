@@ -16,6 +16,7 @@ from forumlens.functions import (
     mentioned_terms,
 )
 
+# The language vocabulary, in its table's order.
 VOCABULARY = ["Java", "Python", "C++", "C#", "Go", "Ruby", "Javascript", "PHP", "HTML", "CSS", "SQL"]
 
 

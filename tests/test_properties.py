@@ -104,6 +104,7 @@ def test_active_users_count_both_lists(spark, small):
     assert cohorts.active_users(spark, small).count() == prolific + askers
 
 
+# The language vocabulary, in its table's order.
 VOCABULARY = ["Java", "Python", "C++", "C#", "Go", "Ruby", "Javascript", "PHP", "HTML", "CSS", "SQL"]
 
 url_text = st.one_of(
