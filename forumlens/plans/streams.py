@@ -12,7 +12,7 @@ from forumlens.plans.inputs import vocabulary
 from forumlens.plans.text import LANGUAGE_MENTIONS_SQL, TOP_DOMAINS_SQL
 from forumlens.plans.threads import ANSWERS_PER_QUESTION_SQL, WELL_ANSWERED_QUESTIONS_SQL
 from forumlens.plans.cohorts import SAME_DAY_ASKERS_SQL
-from forumlens.plans.ingest import INGEST_ANSWERS_SQL
+from forumlens.plans.ingest import INGEST_ANSWERS_SQL, INGEST_QUESTIONS_SQL
 from forumlens.plans.scores import DAILY_USER_SCORES_SQL
 from forumlens.session import fresh_path
 from forumlens.sources.raw import table_path
@@ -30,6 +30,13 @@ def streaming_ingest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_answers_view(spark, store)
 
 
+def streaming_ingest_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned questions appended by a stream over the raw questions."""
+    store = _store(spark, "ingest_questions")
+    jobs.await_all(jobs.start_ingest_questions(spark, table_path(data_dir, "raw_questions"), store))
+    return jobs.ingest_questions_view(spark, store)
+
+
 def streaming_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers per question, kept current by a stream over the raw answers."""
     store = _store(spark, "answer_counts")
@@ -88,6 +95,7 @@ def streaming_same_day_askers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Once every row has arrived, each stream's result equals its batch job.
 STREAMING_INGEST_ANSWERS_SQL = INGEST_ANSWERS_SQL
+STREAMING_INGEST_QUESTIONS_SQL = INGEST_QUESTIONS_SQL
 STREAMING_ANSWER_COUNTS_SQL = ANSWERS_PER_QUESTION_SQL
 STREAMING_LANGUAGE_MENTIONS_SQL = LANGUAGE_MENTIONS_SQL
 STREAMING_TOP_DOMAINS_SQL = TOP_DOMAINS_SQL

@@ -110,6 +110,17 @@ def ingest_answers_view(spark, store: StreamStore) -> DataFrame:
     return _read_rows(spark, store, "answers", ANSWERS)
 
 
+# Cleaned questions, appended as they arrive.
+
+def start_ingest_questions(spark, questions_source: str, store: StreamStore, trigger: Trigger = Trigger()):
+    raw = stream_table(spark, questions_source, "raw_questions", trigger.max_files_per_trigger)
+    return [_append_rows(clean_questions(raw), store, "questions", trigger)]
+
+
+def ingest_questions_view(spark, store: StreamStore) -> DataFrame:
+    return _read_rows(spark, store, "questions", QUESTIONS)
+
+
 # Answers per question.
 
 _COUNTS = StructType([StructField("question_id", LongType()), StructField("answer_count", LongType())])
@@ -198,10 +209,9 @@ def daily_user_scores_view(spark, store: StreamStore) -> DataFrame:
 def start_well_answered(
     spark, questions_source: str, answers_source: str, store: StreamStore, trigger: Trigger = Trigger()
 ):
-    questions = clean_questions(stream_table(spark, questions_source, "raw_questions", trigger.max_files_per_trigger))
     return [
         *start_answer_counts(spark, answers_source, store, trigger),
-        _append_rows(questions, store, "questions", trigger),
+        *start_ingest_questions(spark, questions_source, store, trigger),
     ]
 
 
@@ -211,7 +221,7 @@ def well_answered_view(spark, store: StreamStore, more_than: int = 5) -> DataFra
     counts = answer_counts_view(spark, store).where(
         F.col("question_id").isNotNull() & (F.col("answer_count") > more_than)
     )
-    questions = _read_rows(spark, store, "questions", QUESTIONS)
+    questions = ingest_questions_view(spark, store)
     return questions.join(counts, "question_id", "inner").select(*QUESTIONS.fieldNames(), "answer_count")
 
 

@@ -73,6 +73,14 @@ def test_ingest_answers(spark, small, waves, scratch):
     _same(jobs.ingest_answers_view(spark, store), ingest.ingest_answers(spark, small))
 
 
+def test_ingest_questions(spark, small, waves, scratch):
+    def start(src, store, trigger):
+        jobs.await_all(jobs.start_ingest_questions(spark, src["raw_questions"], store, trigger))
+
+    store = _run_in_waves(scratch, waves, start)
+    _same(jobs.ingest_questions_view(spark, store), ingest.ingest_questions(spark, small))
+
+
 def test_answer_counts(spark, small, waves, scratch):
     def start(src, store, trigger):
         jobs.await_all(jobs.start_answer_counts(spark, src["raw_answers"], store, trigger))
