@@ -124,8 +124,8 @@ def question_topic_clusters(
     dropped), hashed into TF-IDF vectors and joined with one indicator per
     vocabulary term; on unit-length vectors k-means groups the rows into
     ``topics`` clusters by direction (cosine similarity), not body length.
-    The vectors are computed once and kept as a checkpoint, so fitting and
-    assigning read them instead of re-parsing every body.
+    Bodies are tokenised once; the hashed term counts are kept as a
+    checkpoint that fitting and assigning read instead of re-parsing bodies.
     Returns the question id, its topic and the vocabulary terms it mentions.
     """
     text = F.regexp_replace(F.coalesce(F.col("body"), F.lit("")), "<[^>]*>", " ")
@@ -136,19 +136,25 @@ def question_topic_clusters(
         mentioned_terms("body", vocabulary).alias("keywords"),
         *flags,
     )
-    featurize = Pipeline(
+    # Tokenising is the costly step, so it runs once: term counts are hashed
+    # and kept as a checkpoint, and IDF, assembling and k-means read them.
+    counted = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern="[^A-Za-z0-9+#]+", minTokenLength=2),
             StopWordsRemover(inputCol="words", outputCol="content_words"),
             HashingTF(inputCol="content_words", outputCol="tf", numFeatures=hashed_words),
+        ]
+    ).fit(prepared)
+    term_columns = [f"term_{i}" for i in range(len(vocabulary))]
+    counts = cut_lineage(counted.transform(prepared).select("question_id", "keywords", "tf", *term_columns))
+    weigh = Pipeline(
+        stages=[
             IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
-            VectorAssembler(
-                inputCols=["tfidf", *[f"term_{i}" for i in range(len(vocabulary))]], outputCol="raw_features"
-            ),
+            VectorAssembler(inputCols=["tfidf", *term_columns], outputCol="raw_features"),
             Normalizer(inputCol="raw_features", outputCol="features", p=2.0),
         ]
-    ).fit(prepared)
-    vectors = cut_lineage(featurize.transform(prepared).select("question_id", "keywords", "features"))
+    ).fit(counts)
+    vectors = weigh.transform(counts).select("question_id", "keywords", "features")
     model = KMeans(featuresCol="features", predictionCol="topic", k=topics, seed=seed, maxIter=30, solver="row").fit(
         vectors
     )
