@@ -12,6 +12,7 @@ from forumlens.operators import cohorts, scores, text, threads
 from forumlens.operators.ranking import top_k
 from forumlens.plans.ingest import ingest_answers, ingest_questions
 from forumlens.plans.inputs import vocabulary
+from forumlens.session import cut_lineage
 
 REPORT_COLUMNS = ["section", "position", "item", "value"]
 
@@ -26,11 +27,16 @@ def _section(name: str, df: DataFrame, item, value, position="position") -> Data
 
 
 def behavior_sections(questions: DataFrame, answers: DataFrame, terms: list[str]) -> dict[str, DataFrame]:
-    """Each analysis of the report over cleaned questions and answers."""
+    """Each analysis of the report over cleaned questions and answers.
+
+    Results that several sections share (well-answered questions without
+    their bodies, prolific answerers, same-day askers) are computed once and
+    kept as checkpoints, so their joins and aggregations run a single time.
+    """
     ledger = scores.score_ledger(questions, answers)
-    well = threads.well_answered_questions(questions, answers)
-    prolific = cohorts.prolific_answerers(cohorts.answerer_stats(questions, answers))
-    askers = cohorts.same_day_askers(cohorts.same_day_counts(questions, answers))
+    well = cut_lineage(threads.well_answered_questions(questions, answers).drop("body"))
+    prolific = cut_lineage(cohorts.prolific_answerers(cohorts.answerer_stats(questions, answers)))
+    askers = cut_lineage(cohorts.same_day_askers(cohorts.same_day_counts(questions, answers)))
     mentions = text.language_mentions(questions, terms)
     ranked_mentions = top_k(mentions, [F.col("post_count").desc(), F.col("keyword").asc()], max(len(terms), 1))
     return {
