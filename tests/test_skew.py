@@ -61,11 +61,15 @@ def skewed(tmp_path_factory):
     )
     pq.write_table(pa.Table.from_pylist([dict(zip(q_schema.names, r)) for r in questions], q_schema),
                    folder / "raw_questions.parquet")
-    pq.write_table(pa.Table.from_pylist([dict(zip(a_schema.names, r)) for r in answers], a_schema),
-                   folder / "raw_answers.parquet")
+    # Answers arrive as several files, as a large export would.
+    answer_table = pa.Table.from_pylist([dict(zip(a_schema.names, r)) for r in answers], a_schema)
+    (folder / "raw_answers.parquet").mkdir()
+    step = -(-answer_table.num_rows // 8)
+    for i in range(8):
+        pq.write_table(answer_table.slice(i * step, step), folder / "raw_answers.parquet" / f"part-{i}.parquet")
     con = duckdb.connect()
-    for table in ("raw_questions", "raw_answers"):
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+    con.execute(f"CREATE VIEW raw_questions AS SELECT * FROM '{folder}/raw_questions.parquet'")
+    con.execute(f"CREATE VIEW raw_answers AS SELECT * FROM '{folder}/raw_answers.parquet/*.parquet'")
     return str(folder), con
 
 
@@ -102,3 +106,29 @@ def test_hot_user_and_thread_are_present(spark, skewed):
     assert stats[HOT_USER] >= N_ANSWERS // 3 - 100
     counts = {r.question_id: r.answer_count for r in threads.answers_per_question(spark, folder).collect()}
     assert counts[HOT_QUESTION] >= N_ANSWERS // 3
+
+
+def test_hot_thread_is_split_by_adaptive_execution(spark, skewed):
+    folder, _ = skewed
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = threads.threads(spark, folder)
+        assert len(joined.collect()) > N_ANSWERS // 3
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "isFinalPlan=true" in plan
+    assert "skew=true" in plan
