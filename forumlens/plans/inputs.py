@@ -15,10 +15,12 @@ from forumlens.sources.raw import read_raw
 
 
 def raw_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw questions of a data folder, as exported."""
     return read_raw(spark, data_dir, "raw_questions")
 
 
 def raw_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw answers of a data folder, as exported."""
     return read_raw(spark, data_dir, "raw_answers")
 
 
