@@ -178,3 +178,17 @@ def best_answers(questions: DataFrame, answers: DataFrame) -> DataFrame:
         (F.col("best_score") - F.col("runner_up_score")).alias("margin"),
         "answer_count",
     )
+
+
+def closed_share_by_year(questions: DataFrame) -> DataFrame:
+    """Per year of question creation: question rows, closed ones and their share.
+
+    A row counts as closed when its closing date is known. Rows without a
+    creation date form the NULL year. One aggregation, partial sums map-side.
+    """
+    closed = F.col("closed_date").isNotNull()
+    return (
+        questions.groupBy(F.year("creation_date").cast("int").alias("year"))
+        .agg(F.count(F.lit(1)).alias("questions"), F.count_if(closed).alias("closed"))
+        .withColumn("closed_share", F.col("closed") / F.col("questions"))
+    )

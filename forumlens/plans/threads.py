@@ -61,6 +61,11 @@ def best_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.best_answers(questions(spark, data_dir), answers(spark, data_dir))
 
 
+def closed_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of questions closed, per year of creation."""
+    return ops.closed_share_by_year(questions(spark, data_dir))
+
+
 ANSWERS_PER_QUESTION_SQL = f"""
 WITH {CLEANED_POSTS_SQL}
 SELECT question_id, count(*) AS answer_count FROM answers GROUP BY question_id
@@ -146,3 +151,11 @@ SELECT b.question_id, best_answer_id, best_score, runner_up_score,
        best_score - runner_up_score AS margin, answer_count
 FROM best b LEFT JOIN others o ON b.question_id = o.question_id
 """
+
+CLOSED_SHARE_BY_YEAR_SQL = f"""
+WITH {CLEANED_POSTS_SQL}
+SELECT CAST(year(creation_date) AS INTEGER) AS year, count(*) AS questions,
+       count(*) FILTER (WHERE closed_date IS NOT NULL) AS closed,
+       count(*) FILTER (WHERE closed_date IS NOT NULL) / count(*) AS closed_share
+FROM questions GROUP BY 1
+"""
