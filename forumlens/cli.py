@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.plans import cohorts, estimates, graphs, ingest, learning, report, scores, streams, text, threads
+from forumlens.session import apply_recommended_settings
 
 JOB_MODULES = (ingest, text, scores, threads, cohorts, estimates, graphs, learning, streams, report)
 
@@ -60,5 +61,6 @@ def main(argv: list[str] | None = None) -> None:
     if not args.data_dir or not args.out_dir:
         parser.error("data_dir and out_dir are required")
     spark = SparkSession.builder.appName("forumlens").getOrCreate()
+    apply_recommended_settings(spark)
     for name, target in run(spark, args.data_dir, args.out_dir, args.jobs.split(",")).items():
         print(f"{name}\t{target}")

@@ -2,8 +2,9 @@
 
 Stored tables, streaming checkpoints and lineage checkpoints all live under the
 folder the session names in ``spark.checkpoint.dir``: on a cluster that is a
-shared file system every executor reaches. A local session without it gets a
-fresh temporary folder, set once for the session.
+shared file system every executor reaches. Without that setting, the
+context's own checkpoint folder is used; a local session with neither gets a
+fresh temporary folder as its checkpoint folder.
 """
 
 import tempfile
@@ -12,7 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Settings worth having for these jobs; the caller owns the session and decides.
+# Settings worth having for these jobs; the caller owns the session and
+# decides (the command line applies those a session leaves unset).
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,17 +26,18 @@ RECOMMENDED_SETTINGS = {
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may lack it; it then gets a new temporary folder.
+    Without the setting, the context's checkpoint folder serves; only a local
+    session may have neither, and it then gets a new temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="forumlens-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="forumlens-"))
+        root = context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -49,8 +52,8 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 
 
 def dataset_key(data_dir: str) -> str:
-    """A short, stable folder name for a data folder, so reruns over the same
-    data replace their stored tables instead of piling up."""
+    """A short, stable name for a data folder, so reruns over the same data
+    re-point the same stored table names."""
     return uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip("/")).hex[:16]
 
 
@@ -66,3 +69,10 @@ def cut_lineage(df):
     stored = kept.checkpoint(eager=True)
     kept.unpersist()
     return stored
+
+
+def apply_recommended_settings(spark: SparkSession) -> None:
+    """Set each recommended setting the session leaves unset."""
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
