@@ -101,23 +101,23 @@ def _read_rows(spark: SparkSession, store: StreamStore, name: str, schema: Struc
 
 # Cleaned answers, appended as they arrive.
 
-def start_ingest_answers(spark, answers_source: str, store: StreamStore, trigger: Trigger = Trigger()):
+def start_ingest_answers(spark: SparkSession, answers_source: str, store: StreamStore, trigger: Trigger = Trigger()):
     raw = stream_table(spark, answers_source, "raw_answers", trigger.max_files_per_trigger)
     return [_append_rows(clean_answers(raw), store, "answers", trigger)]
 
 
-def ingest_answers_view(spark, store: StreamStore) -> DataFrame:
+def ingest_answers_view(spark: SparkSession, store: StreamStore) -> DataFrame:
     return _read_rows(spark, store, "answers", ANSWERS)
 
 
 # Cleaned questions, appended as they arrive.
 
-def start_ingest_questions(spark, questions_source: str, store: StreamStore, trigger: Trigger = Trigger()):
+def start_ingest_questions(spark: SparkSession, questions_source: str, store: StreamStore, trigger: Trigger = Trigger()):
     raw = stream_table(spark, questions_source, "raw_questions", trigger.max_files_per_trigger)
     return [_append_rows(clean_questions(raw), store, "questions", trigger)]
 
 
-def ingest_questions_view(spark, store: StreamStore) -> DataFrame:
+def ingest_questions_view(spark: SparkSession, store: StreamStore) -> DataFrame:
     return _read_rows(spark, store, "questions", QUESTIONS)
 
 
@@ -126,13 +126,13 @@ def ingest_questions_view(spark, store: StreamStore) -> DataFrame:
 _COUNTS = StructType([StructField("question_id", LongType()), StructField("answer_count", LongType())])
 
 
-def start_answer_counts(spark, answers_source: str, store: StreamStore, trigger: Trigger = Trigger()):
+def start_answer_counts(spark: SparkSession, answers_source: str, store: StreamStore, trigger: Trigger = Trigger()):
     answers = clean_answers(stream_table(spark, answers_source, "raw_answers", trigger.max_files_per_trigger))
     counts = answers.groupBy("question_id").agg(F.count(F.lit(1)).alias("answer_count"))
     return [_update_log(counts, store, "answer_counts", trigger)]
 
 
-def answer_counts_view(spark, store: StreamStore) -> DataFrame:
+def answer_counts_view(spark: SparkSession, store: StreamStore) -> DataFrame:
     return current_values(spark, store.table("answer_counts"), _COUNTS, ["question_id"], ["answer_count"])
 
 
@@ -150,7 +150,7 @@ def start_language_mentions(
     return [_update_log(counts, store, "mentions", trigger)]
 
 
-def language_mentions_view(spark, store: StreamStore) -> DataFrame:
+def language_mentions_view(spark: SparkSession, store: StreamStore) -> DataFrame:
     return current_values(spark, store.table("mentions"), _MENTIONS, ["keyword"], ["post_count"])
 
 
@@ -159,14 +159,14 @@ def language_mentions_view(spark, store: StreamStore) -> DataFrame:
 _DOMAINS = StructType([StructField("domain", StringType()), StructField("link_count", LongType())])
 
 
-def start_domain_counts(spark, questions_source: str, store: StreamStore, trigger: Trigger = Trigger()):
+def start_domain_counts(spark: SparkSession, questions_source: str, store: StreamStore, trigger: Trigger = Trigger()):
     questions = clean_questions(stream_table(spark, questions_source, "raw_questions", trigger.max_files_per_trigger))
     links = question_links(questions).where(F.col("domain") != "")
     counts = links.groupBy("domain").agg(F.count(F.lit(1)).alias("link_count"))
     return [_update_log(counts, store, "domains", trigger)]
 
 
-def top_domains_view(spark, store: StreamStore, k: int = 20) -> DataFrame:
+def top_domains_view(spark: SparkSession, store: StreamStore, k: int = 20) -> DataFrame:
     counts = current_values(spark, store.table("domains"), _DOMAINS, ["domain"], ["link_count"])
     ranked = top_k(counts, [F.col("link_count").desc(), F.col("domain").asc()], k)
     return ranked.select("position", "domain", "link_count")
@@ -194,7 +194,7 @@ def start_daily_user_scores(
     return [_update_log(days, store, "days", trigger)]
 
 
-def daily_user_scores_view(spark, store: StreamStore) -> DataFrame:
+def daily_user_scores_view(spark: SparkSession, store: StreamStore) -> DataFrame:
     days = current_values(spark, store.table("days"), _DAYS, ["user_id", "creation_date"], ["day_score"])
     through = (
         Window.partitionBy("user_id")
@@ -215,7 +215,7 @@ def start_well_answered(
     ]
 
 
-def well_answered_view(spark, store: StreamStore, more_than: int = 5) -> DataFrame:
+def well_answered_view(spark: SparkSession, store: StreamStore, more_than: int = 5) -> DataFrame:
     """Stored questions whose current answer count passes ``more_than``; an
     answer that arrived before its question counts all the same."""
     counts = answer_counts_view(spark, store).where(
@@ -275,7 +275,7 @@ def start_same_day_state(
     ]
 
 
-def same_day_askers_view(spark, store: StreamStore, more_than: int = 5) -> DataFrame:
+def same_day_askers_view(spark: SparkSession, store: StreamStore, more_than: int = 5) -> DataFrame:
     """Askers whose questions drew more than ``more_than`` same-day answers."""
     asked = current_values(
         spark, store.table("asked_days"), _ASKED, ["question_id", "creation_date", "user_id"], ["question_rows"]
