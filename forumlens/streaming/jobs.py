@@ -142,7 +142,7 @@ _MENTIONS = StructType([StructField("keyword", StringType()), StructField("post_
 
 
 def start_language_mentions(
-    spark, questions_source: str, vocabulary: Sequence[str], store: StreamStore, trigger: Trigger = Trigger()
+    spark: SparkSession, questions_source: str, vocabulary: Sequence[str], store: StreamStore, trigger: Trigger = Trigger()
 ):
     questions = clean_questions(stream_table(spark, questions_source, "raw_questions", trigger.max_files_per_trigger))
     mentions = questions.select(F.explode(mentioned_terms("body", vocabulary)).alias("keyword"))
@@ -184,7 +184,7 @@ _DAYS = StructType(
 
 
 def start_daily_user_scores(
-    spark, questions_source: str, answers_source: str, store: StreamStore, trigger: Trigger = Trigger()
+    spark: SparkSession, questions_source: str, answers_source: str, store: StreamStore, trigger: Trigger = Trigger()
 ):
     questions = clean_questions(stream_table(spark, questions_source, "raw_questions", trigger.max_files_per_trigger))
     answers = clean_answers(stream_table(spark, answers_source, "raw_answers", trigger.max_files_per_trigger))
@@ -207,7 +207,7 @@ def daily_user_scores_view(spark: SparkSession, store: StreamStore) -> DataFrame
 # Well-answered questions: answer counts kept as state, questions appended.
 
 def start_well_answered(
-    spark, questions_source: str, answers_source: str, store: StreamStore, trigger: Trigger = Trigger()
+    spark: SparkSession, questions_source: str, answers_source: str, store: StreamStore, trigger: Trigger = Trigger()
 ):
     return [
         *start_answer_counts(spark, answers_source, store, trigger),
@@ -250,7 +250,7 @@ def _dated_posts(df: DataFrame) -> DataFrame:
 
 
 def start_same_day_state(
-    spark, questions_source: str, answers_source: str, store: StreamStore, trigger: Trigger = Trigger()
+    spark: SparkSession, questions_source: str, answers_source: str, store: StreamStore, trigger: Trigger = Trigger()
 ):
     """Count question rows per (question, day, asker) and answer rows per
     (question, day) as either side arrives.
