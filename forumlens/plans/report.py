@@ -44,6 +44,23 @@ def behavior_sections(questions: DataFrame, answers: DataFrame, terms: list[str]
         "top_domains": _section(
             "top_domains", text.top_domains(text.question_links(questions)), F.col("domain"), F.col("link_count")
         ),
+        "running_user_scores": _section(
+            "running_user_scores",
+            top_k(
+                scores.running_user_scores(ledger),
+                [
+                    F.col("user_id").asc(),
+                    F.col("creation_date").asc_nulls_first(),
+                    F.col("post_type").asc(),
+                    F.col("post_id").asc(),
+                    F.col("score").asc(),
+                    F.col("total_score").asc(),
+                ],
+                20,
+            ),
+            F.col("user_id"),
+            F.col("total_score"),
+        ),
         "user_scores_in_range": _section(
             "user_scores_in_range",
             top_k(scores.user_scores_in_range(ledger), [F.col("user_id").asc()], 20),
@@ -84,9 +101,9 @@ def forum_behavior_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw posts once, then run every analysis of the report.
 
     Rows are (section, position, item, value): language mentions, the top
-    domains, in-range user scores, the well-answered total with the most and
-    least answered questions, prolific answerers, same-day askers and the
-    first active users.
+    domains, the first running user scores, in-range user scores, the
+    well-answered total with the most and least answered questions, prolific
+    answerers, same-day askers and the first active users.
     """
     questions = ingest_questions(spark, data_dir)
     answers = ingest_answers(spark, data_dir)

@@ -10,7 +10,7 @@ def test_report_sections(spark, small):
     assert rows.columns == report.REPORT_COLUMNS
     sections = {r.section for r in rows.select("section").distinct().collect()}
     assert sections == {
-        "language_mentions", "top_domains", "user_scores_in_range", "well_answered_total",
+        "language_mentions", "top_domains", "running_user_scores", "user_scores_in_range", "well_answered_total",
         "most_answered_questions", "least_answered_questions", "answerers_by_count",
         "answerers_by_score", "askers_by_same_day", "active_users",
     }
