@@ -29,8 +29,8 @@ def store_table(
 
     With ``partition_by`` the rows are laid out in one folder per value of
     those columns, so filters on them read only the matching folders. Returns
-    the stored rows, read back by name with the columns in their original
-    order.
+    this run's stored rows, read from its own folder with the columns in
+    their original order, so a later rerun never changes them.
     """
     spark = df.sparkSession
     folder = _run_folder(location)
@@ -43,7 +43,7 @@ def store_table(
     if partition_by:
         # Register the partition folders just written with the catalog.
         spark.catalog.recoverPartitions(table)
-    return spark.table(table).select(*df.columns)
+    return spark.read.schema(df.schema).format(fmt).load(folder).select(*df.columns)
 
 
 def save_bucketed(
