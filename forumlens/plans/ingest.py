@@ -53,8 +53,11 @@ def ingest_questions(spark: SparkSession, data_dir: str, partition_by: Sequence[
 
 
 def ingest_answers(spark: SparkSession, data_dir: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Clean the raw answers and store them as the answers table (see
-    :func:`ingest_questions` for ``partition_by``)."""
+    """Clean the raw answers and store them as the answers table.
+
+    A rerun replaces the table's rows; ``partition_by`` works as in
+    :func:`ingest_questions`.
+    """
     return _store(spark, answers(spark, data_dir), data_dir, "answers", partition_by)
 
 
