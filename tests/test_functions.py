@@ -136,3 +136,31 @@ def test_day_first_literal():
     for bad in ["31-02-2008", "2008/01/01", " 01-01-2008", None]:
         with pytest.raises(ValueError):
             day_first_literal(bad)
+
+
+def test_period_bounds(spark):
+    from forumlens.operators.scores import period_bounds
+    from forumlens.schemas import REPORT_PERIODS
+
+    periods = spark.createDataFrame(
+        [
+            (1, "default", "01-01-2008", "01-01-2009"),
+            (2, "padded", " 01-01-2013 ", "31-12-2013"),
+            (3, "impossible", "31-02-2010", "31-12-2010"),
+            (4, "slashes", "2010/01/01", "2010/12/31"),
+            (5, "mixed", "01-06-2010", "2011-05-31"),
+            (6, "reversed", "31-12-2012", "01-01-2012"),
+            (7, "open end", "01-01-2015", None),
+        ],
+        REPORT_PERIODS,
+    )
+    got = {r.period_id: (r.start_date, r.end_date, r.valid) for r in period_bounds(periods).collect()}
+    assert got == {
+        1: (dt.date(2008, 1, 1), dt.date(2009, 1, 1), True),
+        2: (None, dt.date(2013, 12, 31), False),
+        3: (None, dt.date(2010, 12, 31), False),
+        4: (None, None, False),
+        5: (dt.date(2010, 6, 1), dt.date(2011, 5, 31), True),
+        6: (dt.date(2012, 12, 31), dt.date(2012, 1, 1), False),
+        7: (dt.date(2015, 1, 1), None, False),
+    }
