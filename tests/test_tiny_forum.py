@@ -153,3 +153,24 @@ def test_first_answer_delay_and_monthly_activity(forum):
     assert months[(D(2008, 1, 1), "answer")] == (3, 2)
     assert months[(D(2009, 1, 1), "answer")] == (3, 2)
     assert months[(D(2008, 6, 1), "question")] == (1, 0)
+
+
+def test_early_answers_and_closed_share(spark):
+    # Made-up posts: question 1 gets an answer dated the day before it;
+    # question 2 is closed; question 3 has no creation date.
+    questions = spark.createDataFrame(
+        [
+            (1, 1, D(2010, 5, 2), None, 0, "t", "b"),
+            (2, 1, D(2010, 5, 2), D(2010, 6, 1), 0, "t", "b"),
+            (3, 1, None, D(2010, 6, 1), 0, "t", "b"),
+        ],
+        QUESTIONS,
+    )
+    answers = spark.createDataFrame(
+        [(10, 1, 2, D(2010, 5, 1), 1, "a"), (11, 1, 2, D(2010, 5, 9), 1, "a"), (12, 2, 2, D(2010, 5, 4), 1, "a")],
+        ANSWERS,
+    )
+    delays = {r.question_id: (r.first_answer_date, r.delay_days) for r in threads.first_answer_delay(questions, answers).collect()}
+    assert delays == {1: (D(2010, 5, 1), -1), 2: (D(2010, 5, 4), 2)}
+    shares = {r.year: (r.questions, r.closed, r.closed_share) for r in threads.closed_share_by_year(questions).collect()}
+    assert shares == {2010: (2, 1, 0.5), None: (1, 1, 1.0)}
