@@ -1,8 +1,11 @@
-"""The tables the corpus jobs read, and digests shared by several jobs."""
+"""The tables the corpus jobs read, and how they compute columns from whole texts."""
 
 import os
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StringType, StructType
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,3 +16,45 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+# Spark's names for the Arrow types of columns made from texts.
+SPARK_TYPES = {
+    pa.int64(): LongType(),
+    pa.float64(): DoubleType(),
+    pa.string(): StringType(),
+    pa.binary(): BinaryType(),
+    pa.list_(pa.int64()): ArrayType(LongType()),
+}
+
+
+def add_from_texts(
+    docs: DataFrame,
+    fields: dict[str, pa.DataType],
+    prepare: Callable[[], Callable[[list[str | None]], Sequence[Sequence]]],
+    rows: int = 1000,
+    keep_text: bool = False,
+) -> DataFrame:
+    """Add columns computed from whole texts in Python, a slice of rows at a time.
+
+    ``prepare`` runs once per task and returns a function from texts to one
+    sequence of values per field. Other columns pass through as they are; the
+    text itself goes unless ``keep_text``.
+    """
+    kept = docs.drop(*fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = prepare()
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                made = compute(part.column("text").to_pylist())
+                if not keep_text:
+                    part = part.drop_columns(["text"])
+                arrays = [*part.columns, *(pa.array(v, kind) for v, kind in zip(made, fields.values()))]
+                yield pa.RecordBatch.from_arrays(arrays, [*part.schema.names, *fields])
+
+    schema = StructType([f for f in kept.schema if keep_text or f.name != "text"])
+    for name, kind in fields.items():
+        schema.add(name, SPARK_TYPES[kind])
+    return kept.mapInArrow(run, schema)

@@ -7,22 +7,24 @@ that window. Each Spark partition packs the pieces dealt to it, so no task sees
 the whole corpus, and only its last few windows can stay loosely filled.
 """
 
+import struct
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from forumlens.llm.corpus import read_table, tokenizer_file
+from forumlens.llm.corpus import add_from_texts, read_table, tokenizer_file
 from forumlens.llm.piece_store import PieceStore
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 # Documents encoded at a time.
-SLICE = 4000
+SLICE = 10_000
 
 
 class OpenWindows:
@@ -92,7 +94,7 @@ def stored_tokenizer(path: str) -> PieceStore:
         ids = []
         for at in range(0, len(texts), 10_000):
             found = tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False)
-            ids += [np.array(x.ids, "<u4").tobytes() for x in found]
+            ids += [struct.pack(f"<{len(x.ids)}I", *x.ids) for x in found]
         return ids
 
     return PieceStore(encode, [t.content for t in tokenizer.get_added_tokens_decoder().values()])
@@ -101,28 +103,30 @@ def stored_tokenizer(path: str) -> PieceStore:
 def document_pieces(docs: DataFrame, path: str, window: int = WINDOW) -> DataFrame:
     """Cut every document's ids, closed by an end-of-document id, into windows.
 
-    One row per piece: ``doc_id``, ``start``, ``length``, ``ids_crc32``,
-    ``doc_tokens`` and ``dealt``, a number that spreads pieces evenly.
+    One row per piece: ``doc_id``, ``start``, ``length``, ``ids_crc32`` and
+    ``doc_tokens``.
     """
-    narrow = docs.select("doc_id", "text")
     end = END_OF_DOCUMENT.to_bytes(4, "little")
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, dealt = stored_tokenizer(path), 0
-        for frame in frames:
-            for at in range(0, len(frame), SLICE):
-                part, rows = frame.iloc[at : at + SLICE], []
-                for doc_id, ids in zip(part["doc_id"].array, tokenizer.encode_batch(part["text"].fillna("").tolist())):
-                    ids += end
-                    for start in range(0, len(ids), 4 * window):
-                        piece, dealt = ids[start : start + 4 * window], dealt + 1
-                        rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, dealt))
-                columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "dealt"]
-                yield pd.DataFrame(rows, columns=columns).astype({"doc_id": part["doc_id"].dtype})
-
-    key = narrow.schema["doc_id"].dataType.simpleString()
-    return narrow.mapInPandas(
-        cut, f"doc_id {key}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, dealt bigint"
+    def prepare():
+        tokenizer = stored_tokenizer(path)
+
+        def cut(texts: list[str | None]) -> list[list[list[int]]]:
+            ids = [x + end for x in tokenizer.encode_batch([text or "" for text in texts])]
+            return [[[zlib.crc32(x[at : at + 4 * window]) for at in range(0, len(x), 4 * window)] for x in ids],
+                    [len(x) // 4 for x in ids]]
+
+        return cut
+
+    fields = {"pieces": pa.list_(pa.int64()), "doc_tokens": pa.int64()}
+    tokenised = add_from_texts(docs.select("doc_id", "text"), fields, prepare, SLICE)
+    start = F.col("place") * window
+    return tokenised.select("doc_id", "doc_tokens", F.posexplode("pieces").alias("place", "ids_crc32")).select(
+        "doc_id",
+        start.cast("bigint").alias("start"),
+        F.least(F.lit(window), F.col("doc_tokens") - start).cast("bigint").alias("length"),
+        "ids_crc32",
+        "doc_tokens",
     )
 
 
@@ -137,20 +141,21 @@ def pack_documents(docs: DataFrame, path: str, window: int = WINDOW) -> DataFram
     an empty table gives no rows; other columns are ignored.
     """
     pieces = document_pieces(docs, path, window)
-    columns = [c for c in pieces.columns if c != "dealt"]
+    order = [(c, "descending") for c in ["length", "doc_id", "start", "ids_crc32", "doc_tokens"]]
 
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frame = pd.concat([pd.DataFrame(columns=columns), *frames], ignore_index=True)
-        if len(frame):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if batches:
             # Sorted by all columns, so that a repeated task numbers windows alike.
-            frame = frame.sort_values(["length", *columns], ascending=False, ignore_index=True)
-            numbers, offsets = best_fit_decreasing(frame["length"].tolist(), window)
+            table = pa.Table.from_batches(batches).sort_by(order)
+            numbers, offsets = best_fit_decreasing(table["length"].to_pylist(), window)
             first = TaskContext.get().partitionId() << 32
-            yield frame.assign(sequence_id=np.array(numbers, "int64") + first, offset=offsets)
+            table = table.append_column("sequence_id", pa.array([first + n for n in numbers], pa.int64()))
+            yield from table.append_column("offset", pa.array(offsets, pa.int64())).to_batches()
 
-    dealt = pieces.repartition("doc_id", "start", "dealt").select(columns)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in dealt.schema)
-    return dealt.mapInPandas(pack, f"{schema}, sequence_id bigint, offset bigint")
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    # The random salt of equal seeds spreads repeated rows, and again alike in a repeated task.
+    return pieces.repartition("doc_id", "start", F.rand(0)).mapInArrow(pack, schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

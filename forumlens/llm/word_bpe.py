@@ -13,32 +13,22 @@ BPE with an end-of-word suffix and whose words come from one splitting pattern.
 import json
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.llm.corpus import read_table, tokenizer_file
+from forumlens.llm.corpus import add_from_texts, read_table, tokenizer_file
+from forumlens.llm.merges import Merges, byte_symbols
 from forumlens.llm.piece_store import PieceStore, lower_each
 
 # Documents encoded at a time.
 SLICE = 4000
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that byte-level tokenizers write for each byte.
-
-    Printable Latin-1 characters stand for themselves; the other bytes take the
-    code points from 256 upwards in order.
-    """
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    spare = iter(range(256, 512))
-    return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
-
-
 class WordBpe:
     """Encodes and decodes texts as one tokenizer file defines it."""
 
@@ -56,78 +46,21 @@ class WordBpe:
             or spec.get("decoder") is not None
         ):
             raise ValueError(f"{path} is not a lower-casing word BPE with an end-of-word suffix")
-        self.suffix = model["end_of_word_suffix"]
-        self.vocabulary: dict[str, int] = model["vocab"]
-        self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(model["merges"])}
+        self.merges = Merges(model)
+        self.vocabulary = self.merges.vocabulary
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = np.empty(1 + max([*self.vocabulary.values(), *self.special.values()]), dtype=object)
         for token, i in (self.vocabulary | self.special).items():
             self.tokens[i] = token
-        self.beginnings = {token[:end] for token in self.vocabulary for end in range(1, len(token) + 1)}
         # The library's \s is the White_Space property; this module's \s has more.
         self.words = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.aliases = dict(enumerate(byte_symbols()))
-        self.made = {a + b: (a, b, rank) for (a, b), rank in reversed(self.ranks.items())}
-        self.edges: dict[str, tuple | None] = {}
-        self.stand_together = lru_cache(maxsize=1 << 18)(self._stand_together)
 
     @staticmethod
     def _steps(part: dict | None, key: str) -> list[dict]:
         return part[key] if part and part["type"] == "Sequence" else [part or {"type": None}]
 
-    def _merge(self, symbols: list[str]) -> list[str]:
-        """Plain byte-pair encoding: join the best-ranked neighbours, leftmost first."""
-        while len(symbols) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
-            if rank == len(self.ranks):
-                break
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
-
-    def _symbols(self, token: str) -> list[str]:
-        if token.endswith(self.suffix):
-            stem = token[: -len(self.suffix)]
-            return [*stem[:-1], stem[-1] + self.suffix]
-        return list(token)
-
-    def _edges(self, token: str) -> tuple | None:
-        """What stands at a token's right and left edge while it is being merged.
-
-        Each entry is (part, rank that made it, rank that used it up). None if
-        the vocabulary lists the token but its symbols merge into others.
-        """
-        if token not in self.edges:
-            sides = None
-            if token in self.vocabulary and self._merge(self._symbols(token)) == [token]:
-                sides = ([], [])
-                for side, inner in zip(sides, (1, 0)):
-                    part, used = token, len(self.ranks)
-                    while part in self.made:
-                        parts = self.made[part]
-                        side.append((part, parts[2], used))
-                        part, used = parts[inner], parts[2]
-                    side.append((part, -1, used))
-            self.edges[token] = sides
-        return self.edges[token]
-
-    def _stand_together(self, left: str, right: str) -> bool:
-        """Whether the encoding of left + right is just these two tokens.
-
-        Merges run in rank order, leftmost first. The border falls if two parts
-        that touch it can merge while both still stand there. ``left`` is empty
-        at the start of a word.
-        """
-        sides = self._edges(right)
-        if not left or not sides:
-            return bool(sides)
-        for a, made_a, used_a in self._edges(left)[0]:
-            for b, made_b, used_b in sides[1]:
-                rank = self.ranks.get((a, b))
-                if rank is not None and made_a < rank < used_a and made_b < rank <= used_b:
-                    return False
-        return True
-
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The ids of each distinct word, as little-endian unsigned 32-bit integers.
 
@@ -147,18 +80,18 @@ class WordBpe:
             path = symbols[:-1]
             for end in range(shared + 1, len(symbols)):
                 above.append(self._last_token(symbols[:end], above))
-            found[word] = self._last_token(symbols + self.suffix, above)[1]
+            found[word] = self._last_token(symbols + self.merges.suffix, above)[1]
         return found
 
     def _last_token(self, path: str, above: list[tuple[str, bytes, int]]) -> tuple[str, bytes, int]:
         first = above[-1][2]
-        while path[first:] not in self.beginnings:
+        while path[first:] not in self.merges.beginnings:
             first += 1
         for start in range(first, len(above)):
             token = path[start:]
             if token in self.vocabulary:
                 before, ids, _ = above[start]
-                if self.stand_together(before, token):
+                if self.merges.stand_together(before, token):
                     return token, ids + self.vocabulary[token].to_bytes(4, "little"), first
         raise ValueError(f"the vocabulary lacks the last symbol of {path!r}")
 
@@ -193,26 +126,25 @@ def encoder(path: str) -> tuple[WordBpe, PieceStore]:
     return bpe, PieceStore(bpe.encode, list(bpe.special))
 
 
-def encode_texts(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     """Every text's token ids and the text they decode to, one row per input row.
 
-    Returns the key, ``ids`` (little-endian unsigned 32-bit integers) and
+    Returns ``doc_id``, ``ids`` (little-endian unsigned 32-bit integers) and
     ``decoded``. A null text counts as empty; an empty text has no ids and
     decodes to an empty text. Repeated rows each give a row, and other columns
     are ignored.
     """
-    narrow = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         bpe, store = encoder(path)
-        for frame in frames:
-            for at in range(0, len(frame), SLICE):
-                part = frame.iloc[at : at + SLICE]
-                ids = store.encode_batch(part["text"].fillna("").tolist())
-                yield pd.DataFrame({"key": part["key"].array, "ids": ids, "decoded": [bpe.decode(x) for x in ids]})
-
-    schema = f"key {narrow.schema['key'].dataType.simpleString()}, ids binary, decoded string"
-    return narrow.mapInPandas(encode, schema).withColumnRenamed("key", key)
+
+        def encode(texts: list[str | None]) -> tuple[list[bytes], list[str]]:
+            ids = store.encode_batch([text or "" for text in texts])
+            return ids, [bpe.decode(x) for x in ids]
+
+        return encode
+
+    fields = {"ids": pa.binary(), "decoded": pa.string()}
+    return add_from_texts(docs.select("doc_id", "text"), fields, prepare, SLICE)
 
 
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
