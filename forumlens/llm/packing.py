@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -85,17 +86,31 @@ def stored_tokenizer(path: str) -> PieceStore:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    suffix = tokenizer.model.end_of_word_suffix
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if tokenizer.encode(" \n\t ", add_special_tokens=False).ids or len(tokenizer.encode("Aa", add_special_tokens=False)) != 1:
-        raise ValueError(f"{path} keeps white space or case, so texts can't be encoded in pieces")
+    if not suffix or tokenizer.encode(" \n\t ", add_special_tokens=False).ids:
+        raise ValueError(f"{path} doesn't mark the ends of words, so texts can't be encoded in pieces")
+
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    for token, i in tokenizer.get_vocab().items():
+        ends[i] = token.endswith(suffix)
 
     def encode(texts: list[str]) -> list[bytes]:
-        ids = []
-        for at in range(0, len(texts), 10_000):
-            found = tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False)
-            ids += [struct.pack(f"<{len(x.ids)}I", *x.ids) for x in found]
-        return ids
+        # A piece of letters alone is one word, whose last token shows its end. Such
+        # pieces go to the library together, as each call costs more than a word.
+        found = dict.fromkeys(texts, b"")
+        words = [text for text in texts if text.isalpha()]
+        lines = [" ".join(words[at : at + 100]) for at in range(0, len(words), 100)]
+        if words:
+            encoded = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+            ids = np.concatenate([np.array(x.ids, "<u4") for x in encoded])
+            raw, stops = ids.tobytes(), (4 * np.flatnonzero(ends[ids]) + 4).tolist()
+            found |= {word: raw[start:stop] for word, start, stop in zip(words, [0, *stops], stops, strict=False)}
+        others = [text for text in texts if not text.isalpha()]
+        for text, x in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            found[text] = struct.pack(f"<{len(x.ids)}I", *x.ids)
+        return [found[text] for text in texts]
 
     return PieceStore(encode, [t.content for t in tokenizer.get_added_tokens_decoder().values()])
 

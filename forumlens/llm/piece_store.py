@@ -47,20 +47,21 @@ class PieceStore:
 
     def encode_batch(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        found, gaps, new = [], [], set()
-        for text in texts:
+        found, gaps, new = {}, [], set()
+        for text in set(texts):
             pieces = self._pieces(text)
             ids = list(map(self.known.get, pieces))
             places = [i for i, x in enumerate(ids) if x is None]
             missing = [pieces[i] for i in places]
             new.update(missing)
             gaps.append((places, missing))
-            found.append(ids)
+            found[text] = ids
         if len(self.known) + len(new) > KEPT_PIECES:
             self.known = {}
         pieces = list(new)
         self.known.update(zip(pieces, self.encode(pieces)))
-        for ids, (places, missing) in zip(found, gaps):
+        for ids, (places, missing) in zip(found.values(), gaps):
             for i, piece in zip(places, missing):
                 ids[i] = self.known[piece]
-        return list(map(b"".join, found))
+        joined = {text: b"".join(ids) for text, ids in found.items()}
+        return [joined[text] for text in texts]
