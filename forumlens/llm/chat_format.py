@@ -35,15 +35,13 @@ def unescape_text(text: Column) -> Column:
 
 
 def escape_role(role: Column) -> Column:
-    r"""Escape a role, which also must not hold a line break: it becomes ``\n``."""
-    return escape_text(F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")))
+    r"""Escape a role, which also must not hold a line break: that becomes ``\n``, and ``\`` becomes ``\s``."""
+    return escape_text(F.replace(F.replace(role, F.lit("\\"), F.lit("\\s")), F.lit("\n"), F.lit("\\n")))
 
 
 def unescape_role(role: Column) -> Column:
     """The role that ``escape_role`` was given."""
-    # A doubled backslash is put aside as a line break, which no escaped role has.
-    aside = F.replace(unescape_text(role), F.lit("\\\\"), F.lit("\n"))
-    return F.translate(F.replace(aside, F.lit("\\n"), F.lit("\0n")), "\n", "\\")
+    return F.replace(F.replace(unescape_text(role), F.lit("\\n"), F.lit("\n")), F.lit("\\s"), F.lit("\\"))
 
 
 def fold_messages(events: DataFrame) -> DataFrame:
