@@ -35,15 +35,10 @@ def term_flag(body, term: str) -> Column:
 def mentioned_terms(body, vocabulary: Sequence[str]) -> Column:
     """Terms of the vocabulary found in the body, once each, in vocabulary order.
 
-    Unrolled into one ``when`` per term so code generation covers it; the
-    result is an empty array, never NULL, when nothing matches.
+    The result is an empty array, never NULL, when nothing matches.
     """
-    body = _col(body)
-    if not vocabulary:
-        return F.array().cast("array<string>")
-    return F.array_compact(
-        F.array(*[F.when(term_flag(body, t), F.lit(t)) for t in vocabulary])
-    )
+    terms = F.array(*map(F.lit, vocabulary)).cast("array<string>")
+    return F.filter(terms, lambda term: F.coalesce(F.contains(_col(body), term), F.lit(False)))
 
 
 def extract_links(body, strict: bool = True) -> Column:

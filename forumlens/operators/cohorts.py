@@ -13,25 +13,17 @@ from pyspark.sql import functions as F
 from forumlens.operators.ranking import top_k
 
 
-def _question_copies(questions: DataFrame) -> DataFrame:
-    return (
-        questions.where(F.col("question_id").isNotNull())
-        .groupBy("question_id")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
-
-
 def answerer_stats(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Per answerer over thread rows: how many and their summed answer score.
 
     Orphan answers drop out (no question); ownerless answers pool under a
     NULL user.
     """
-    a = answers.select("question_id", F.col("user_id"), F.col("score"))
-    weighted = a.join(_question_copies(questions), "question_id", "inner")
-    return weighted.groupBy("user_id").agg(
-        F.sum("copies").cast("long").alias("answer_count"),
-        F.sum(F.col("score").cast("long") * F.col("copies")).alias("total_score"),
+    # Both sides come straight from a shuffle, so a hot thread can be split.
+    asked = questions.select("question_id")
+    joined = answers.select("question_id", "user_id", "score").join(asked, "question_id", "inner")
+    return joined.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("answer_count"), F.sum(F.col("score").cast("long")).alias("total_score")
     )
 
 

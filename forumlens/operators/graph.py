@@ -106,6 +106,7 @@ def page_rank(
     block, and one comparison per block stops the loop once no value moves by
     more than ``tolerance`` relative to itself. One sum normalises at the end.
     """
+    edges = cut_lineage(edges)
     out_weight = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_weight"))
     nodes = cut_lineage(
         edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
@@ -129,12 +130,15 @@ def page_rank(
         )
 
     y = nodes.select("node", F.lit(1.0 / n).alias("y"))
+    kept = None
     done = 0
     while True:
         for _ in range(block - 1):
             y = step(y)
         y = cut_lineage(y)
-        following = step(y).cache()
+        if kept is not None:
+            kept.unpersist()
+        following = kept = step(y).cache()
         moved = (
             following.join(y.withColumnRenamed("y", "previous"), "node")
             .agg(F.max(F.abs(F.col("y") - F.col("previous")) / F.col("y")))

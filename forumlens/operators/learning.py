@@ -27,8 +27,6 @@ from forumlens.operators.threads import answers_per_question
 from forumlens.session import cut_lineage
 
 # Numeric question features, all computed from question fields alone.
-# The predictor uses PREDICTOR_FEATURES; the rest describe questions for
-# other models and for inspection.
 QUESTION_FEATURES = [
     "score",
     "signed_log_score",
@@ -42,24 +40,16 @@ QUESTION_FEATURES = [
     "year",
     "month",
     "weekday",
-    "mentions",
 ]
-# Score drives how many answers a question draws; the other fields only add
-# noise to a linear model.
-PREDICTOR_FEATURES = ["score", "signed_log_score"]
-
 
 def _count(body, token: str):
     return F.coalesce(F.size(F.split(body, token)) - 1, F.lit(0))
 
 
-def question_features(questions: DataFrame, vocabulary: Sequence[str] = ()) -> DataFrame:
+def question_features(questions: DataFrame) -> DataFrame:
     """Question rows with the numeric features the predictor learns from."""
     body = F.coalesce(F.col("body"), F.lit(""))
     lower = F.lower(body)
-    mentions = F.lit(0)
-    for t in vocabulary:
-        mentions = mentions + term_flag("body", t).cast("int")
     return questions.select(
         "question_id",
         F.col("score").cast("double").alias("score"),
@@ -74,35 +64,34 @@ def question_features(questions: DataFrame, vocabulary: Sequence[str] = ()) -> D
         F.coalesce(F.year("creation_date"), F.lit(0)).cast("double").alias("year"),
         F.coalesce(F.month("creation_date"), F.lit(0)).cast("double").alias("month"),
         F.coalesce(F.dayofweek("creation_date"), F.lit(0)).cast("double").alias("weekday"),
-        mentions.cast("double").alias("mentions"),
     )
 
 
 def well_answered_predictor(
     questions: DataFrame,
     answers: DataFrame,
-    vocabulary: Sequence[str] = (),
     more_than: int = 5,
     holdout_modulus: int = 10,
 ) -> DataFrame:
     """Probability that each held-out question row draws more than ``more_than`` answers.
 
     Rows whose ``question_id`` is a multiple of ``holdout_modulus`` are held
-    out; the rest train a logistic regression on question fields only.
+    out; the rest train a logistic regression on all question fields, whose
+    penalty shrinks the weights of useless ones to zero.
     Answers provide the labels and nothing else. Every held-out row gets a
     prediction, repeated rows included.
     """
     counts = answers_per_question(answers).where(F.col("question_id").isNotNull())
     examples = (
-        question_features(questions.where(F.col("question_id").isNotNull()), vocabulary)
+        question_features(questions.where(F.col("question_id").isNotNull()))
         .join(counts, "question_id", "left")
         .withColumn("label", (F.coalesce(F.col("answer_count"), F.lit(0)) > more_than).cast("double"))
         .withColumn("held_out", F.col("question_id") % holdout_modulus == 0)
     )
     model = Pipeline(
         stages=[
-            VectorAssembler(inputCols=PREDICTOR_FEATURES, outputCol="features"),
-            LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.01),
+            VectorAssembler(inputCols=QUESTION_FEATURES, outputCol="features"),
+            LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.005, elasticNetParam=1.0),
         ]
     ).fit(examples.where(~F.col("held_out")))
     scored = model.transform(examples.where(F.col("held_out")))

@@ -24,8 +24,6 @@ DEFAULT_END = "01-01-2009"
 # Stand-in day for undated rows inside segment keys; the undated flag beside
 # it keeps them apart from rows really dated on this day.
 _ANY_DAY = datetime.date(1970, 1, 1)
-# Longest total period span (in days) that is broadcast as a lookup table.
-MAX_BROADCAST_PERIOD_DAYS = 2_000_000
 
 
 def score_ledger(questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -146,22 +144,19 @@ def period_user_scores(ledger: DataFrame, bounds: DataFrame) -> DataFrame:
     The ledger is reduced to daily sums per user, and each valid period is
     expanded into its days, turning the range condition into an equi-join on
     the date. The expanded table depends only on the periods, never on the
-    posts; it is broadcast when its measured size is within
-    ``MAX_BROADCAST_PERIOD_DAYS`` and shuffled otherwise.
+    posts; Spark picks the join from its size.
     """
     days = (
         bounds.where("valid")
         .select("period_id", F.explode(F.sequence("start_date", "end_date")).alias("creation_date"))
     )
-    n_days = days.count()
     daily = (
         ledger.where(F.col("creation_date").isNotNull())
         .groupBy("user_id", "creation_date")
         .agg(F.sum("score").alias("day_score"))
     )
-    lookup = F.broadcast(days) if n_days <= MAX_BROADCAST_PERIOD_DAYS else days
     return (
-        daily.join(lookup, "creation_date", "inner")
+        daily.join(days, "creation_date", "inner")
         .groupBy("period_id", "user_id")
         .agg(F.sum("day_score").cast("long").alias("total_score"))
     )

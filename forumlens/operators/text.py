@@ -1,8 +1,7 @@
 """Language mentions and links in question bodies.
 
-Mentions are counted without exploding rows: each body is tested once per
-vocabulary term, and the per-term flags are summed in one aggregation
-(partial sums map-side, one row per task shuffled), then turned into rows.
+Each body is tested once per vocabulary term, and only the terms it mentions become
+rows, which are summed up before the shuffle.
 Links are extracted with one native regular expression per body.
 """
 
@@ -16,43 +15,18 @@ from forumlens.functions.text import (
     lenient_host,
     link_domain,
     mentioned_terms,
-    term_flag,
 )
 from forumlens.operators.ranking import top_k
 
-# Largest vocabulary turned into inline expressions (one test per term per body).
-MAX_VOCABULARY = 256
-# Vocabularies already read from files in this process, by file list.
-_VOCABULARIES: dict[tuple, tuple] = {}
 
-
-def load_vocabulary(terms: DataFrame, max_terms: int = MAX_VOCABULARY) -> list[str]:
+def load_vocabulary(terms: DataFrame) -> list[str]:
     """The vocabulary terms in ``term_pos`` order, each once.
 
-    The table is read through a limit one past ``max_terms``, so at most that
-    many rows ever reach the driver; a larger vocabulary is refused. A table
-    read from files is loaded once per set of files in a process.
+    The vocabulary is a short, fixed list that users write; it is read whenever a
+    job asks for it, so a replaced table counts at once.
     """
-    files = tuple(sorted(terms.inputFiles()))
-    key = (files, max_terms)
-    if files and key in _VOCABULARIES:
-        return list(_VOCABULARIES[key])
-    rows = (
-        terms.where(F.col("term").isNotNull())
-        .orderBy("term_pos")
-        .select("term")
-        .limit(max_terms + 1)
-        .collect()
-    )
-    if len(rows) > max_terms:
-        raise ValueError(f"vocabulary holds more than {max_terms} terms")
-    seen: list[str] = []
-    for r in rows:
-        if r.term not in seen:
-            seen.append(r.term)
-    if files:
-        _VOCABULARIES[key] = tuple(seen)
-    return seen
+    rows = terms.where(F.col("term").isNotNull()).orderBy("term_pos").select("term").collect()
+    return list(dict.fromkeys(row.term for row in rows))
 
 
 def keyword_tags(questions: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
@@ -60,35 +34,9 @@ def keyword_tags(questions: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     return questions.select("question_id", mentioned_terms("body", vocabulary).alias("keywords"))
 
 
-def _flags(vocabulary: Sequence[str]) -> list[Column]:
-    return [term_flag("body", t).alias(f"mention_{i}") for i, t in enumerate(vocabulary)]
-
-
-def _to_rows(wide: DataFrame, keys: Sequence[str], labels: Sequence[tuple], names: Sequence[str]) -> DataFrame:
-    """Turn one count column per label into (keys..., label..., post_count) rows,
-    keeping only positive counts."""
-    entries = [
-        F.struct(*[F.lit(v).alias(n) for n, v in zip(names, label)], F.col(col).alias("post_count"))
-        for col, label in labels
-    ]
-    return (
-        wide.select(*keys, F.explode(F.array(*entries)).alias("entry"))
-        .select(*keys, *[F.col(f"entry.{n}").alias(n) for n in names], F.col("entry.post_count"))
-        .where(F.col("post_count") > 0)
-    )
-
-
 def _mention_counts(questions: DataFrame, vocabulary: Sequence[str], keys: Sequence[Column]) -> DataFrame:
-    if not vocabulary:
-        return questions.sparkSession.createDataFrame([], "keyword string, post_count bigint")
-    flagged = questions.select(*keys, *_flags(vocabulary))
-    key_names = [k for k in flagged.columns if not k.startswith("mention_")]
-    grouped = flagged.groupBy(*key_names) if key_names else flagged
-    wide = grouped.agg(
-        *[F.count_if(F.col(f"mention_{i}")).alias(f"count_{i}") for i in range(len(vocabulary))]
-    )
-    labels = [(f"count_{i}", (t,)) for i, t in enumerate(vocabulary)]
-    return _to_rows(wide, key_names, labels, ["keyword"])
+    mentions = questions.select(*keys, F.explode(mentioned_terms("body", vocabulary)).alias("keyword"))
+    return mentions.groupBy(*mentions.columns).agg(F.count(F.lit(1)).alias("post_count"))
 
 
 def language_mentions(questions: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
@@ -111,23 +59,21 @@ def user_language_profile(questions: DataFrame, vocabulary: Sequence[str]) -> Da
 def keyword_pairs(questions: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Question rows mentioning both terms of each unordered pair.
 
-    Pair counts come from per-row flags (one conditional count per pair), so
-    no row is ever expanded into its pairs.
+    Pairs are made from the terms that a row mentions, so the work follows the
+    mentions and not the size of the vocabulary.
     """
-    pairs = [(i, j) for i in range(len(vocabulary)) for j in range(i + 1, len(vocabulary))]
-    if not pairs:
-        return questions.sparkSession.createDataFrame(
-            [], "keyword_a string, keyword_b string, post_count bigint"
-        )
-    flagged = questions.select(*_flags(vocabulary))
-    wide = flagged.agg(
-        *[
-            F.count_if(F.col(f"mention_{i}") & F.col(f"mention_{j}")).alias(f"pair_{i}_{j}")
-            for i, j in pairs
-        ]
+    found = questions.select(mentioned_terms("body", vocabulary).alias("terms")).where(F.size("terms") > 1)
+    pairs = F.flatten(
+        F.transform("terms", lambda a, i: F.transform(
+            F.slice("terms", i + 2, F.size("terms")),
+            lambda b: F.struct(a.alias("keyword_a"), b.alias("keyword_b")),
+        ))
+    )
+    return (
+        found.select(F.explode(pairs).alias("pair"))
+        .groupBy("pair.keyword_a", "pair.keyword_b")
+        .agg(F.count(F.lit(1)).alias("post_count"))
     )
-    labels = [(f"pair_{i}_{j}", (vocabulary[i], vocabulary[j])) for i, j in pairs]
-    return _to_rows(wide, [], labels, ["keyword_a", "keyword_b"])
 
 
 def question_links(questions: DataFrame) -> DataFrame:

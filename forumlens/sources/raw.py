@@ -4,6 +4,7 @@ A file whose own schema differs from the declared one is rejected up front,
 instead of silently yielding NULL columns.
 """
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,11 +23,6 @@ CSV_EXPORT_OPTIONS = {
 }
 
 
-# Files already found to match their declared schema in this process, keyed
-# by path, listed files and schema, so repeated jobs skip the footer read.
-_VERIFIED: set[tuple] = set()
-
-
 class SchemaMismatch(ValueError):
     """The stored file does not carry the declared columns and types."""
 
@@ -47,23 +43,30 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
         )
 
 
+def check_parquet(spark: SparkSession, path: str, schema: StructType, **options) -> None:
+    """Raise :class:`SchemaMismatch` unless the files at ``path`` have the declared columns."""
+    try:
+        found = spark.read.options(**options).option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatch(f"{path}: a column has different types in different files") from error
+    check_schema(found, schema, path)
+
+
 def read_with_schema(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", **options
 ) -> DataFrame:
     """Read ``path`` with a declared schema, rejecting a mismatched file.
 
-    Parquet footers are compared with the declared schema before the scan
-    (once per set of files in a process); CSV headers are checked by the
-    reader itself (``enforceSchema=false``) and any malformed record fails
-    the read.
+    The footers of all Parquet files are merged and compared with the declared
+    schema before every scan, so a renamed, added or retyped column in any file
+    is found; CSV headers are checked by the reader itself
+    (``enforceSchema=false``) and any malformed record fails the read.
     """
     if fmt == "parquet":
-        declared = spark.read.schema(schema).options(**options).parquet(path)
-        key = (path, tuple(sorted(declared.inputFiles())), schema.simpleString())
-        if key not in _VERIFIED:
-            check_schema(spark.read.options(**options).parquet(path).schema, schema, path)
-            _VERIFIED.add(key)
-        return declared
+        check_parquet(spark, path, schema, **options)
+        return spark.read.schema(schema).options(**options).parquet(path)
     if fmt == "csv":
         opts = {**CSV_EXPORT_OPTIONS, **options}
         return spark.read.schema(schema).options(**opts).csv(path)
@@ -84,6 +87,14 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
     return read_with_schema(spark, table_path(data_dir, name, fmt), RAW_SCHEMAS[name], fmt)
 
 
-def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a raw CSV export with a header row; multi-line bodies stay whole."""
-    return read_with_schema(spark, path, RAW_SCHEMAS[name], "csv")
+# How CSV exports write a missing value, so that it differs from an empty text.
+CSV_NULL = "\\N"
+
+
+def read_csv_export(spark: SparkSession, path: str, name: str, null_value: str = "") -> DataFrame:
+    """Read a raw CSV export with a header row; multi-line bodies stay whole.
+
+    Fields equal to ``null_value`` become NULL; by default those are the empty
+    ones. Exports that write NULL as ``CSV_NULL`` keep empty texts apart.
+    """
+    return read_with_schema(spark, path, RAW_SCHEMAS[name], "csv", nullValue=null_value)

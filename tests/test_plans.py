@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forumlens.operators import scores, text
+from forumlens.operators.ranking import top_k
 from forumlens.plans import cohorts, ingest, inputs, scores as score_jobs, text as text_jobs, threads
 
 
@@ -71,10 +72,11 @@ def test_bucketed_join_needs_no_shuffle(spark, small):
     assert "Exchange hashpartitioning" not in plan
 
 
-def test_mentions_shuffle_one_row_per_task(spark, small):
+def test_mentions_are_summed_before_the_shuffle(spark, small):
     plan = plan_of(text_jobs.language_mentions(spark, small))
-    assert "Exchange SinglePartition" in plan
-    assert "Exchange hashpartitioning" not in plan
+    before_shuffle = plan.split("Exchange hashpartitioning(keyword")[1]
+    assert "partial_count" in before_shuffle
+    assert "Exchange" not in before_shuffle
 
 
 def test_running_totals_ignore_partitioning(spark, small):
@@ -126,8 +128,28 @@ def test_answer_counts_cover_every_answer(spark, small):
     assert counts == inputs.answers(spark, small).count()
 
 
-def test_vocabulary_is_bounded(spark):
-    terms = spark.createDataFrame([(i, f"t{i}") for i in range(5)], "term_pos int, term string")
-    assert text.load_vocabulary(terms, max_terms=5) == [f"t{i}" for i in range(5)]
-    with pytest.raises(ValueError):
-        text.load_vocabulary(terms, max_terms=4)
+@pytest.mark.parametrize("size", [0, 1000])
+def test_vocabulary_of_any_size(spark, size):
+    terms = spark.createDataFrame([(i, f"t{i}.") for i in range(size)], "term_pos int, term string")
+    vocabulary = text.load_vocabulary(terms)
+    assert len(vocabulary) == size
+    asked = spark.createDataFrame([(1, 7, "t3. t999. t5.")], "question_id long, user_id long, body string")
+    pairs = text.keyword_pairs(asked, vocabulary).collect()
+    expected = [("t3.", "t5."), ("t3.", "t999."), ("t5.", "t999.")] if size else []
+    assert sorted((r.keyword_a, r.keyword_b) for r in pairs) == expected
+    assert text.user_language_profile(asked, vocabulary).count() == len(expected)
+
+
+def test_replaced_vocabulary_counts_at_once(spark, scratch):
+    def save(term):
+        row = spark.createDataFrame([(1, term)], "term_pos int, term string")
+        row.coalesce(1).write.mode("overwrite").parquet(f"{scratch}/language_terms.parquet")
+        return inputs.vocabulary(spark, scratch)
+
+    assert (save("Java"), save("Go")) == (["Java"], ["Go"])
+
+
+def test_whole_sorted_result(spark):
+    rows = spark.range(30).withColumn("n", F.col("id") % 7)
+    got = top_k(rows, [F.col("n").desc(), F.col("id").asc()], None)
+    assert [tuple(r) for r in got.collect()] == sorted(((i, i % 7) for i in range(30)), key=lambda r: (-r[1], r[0]))

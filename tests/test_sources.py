@@ -30,6 +30,17 @@ def test_mismatched_file_is_rejected(spark, scratch):
         read_with_schema(spark, path, RAW_QUESTIONS)
 
 
+@pytest.mark.parametrize("second", ["Id long, Owner string", "Id string, OwnerUserId string"])
+def test_every_file_is_checked_on_every_load(spark, scratch, second):
+    declared = spark.createDataFrame([], "Id long, OwnerUserId string").schema
+    spark.createDataFrame([(1, "x")], declared).write.mode("append").parquet(scratch)
+    assert read_with_schema(spark, scratch, declared).count() == 1
+    changed = spark.createDataFrame([(2, "y")], "Id long, OwnerUserId string").toDF(*[c.split()[0] for c in second.split(", ")])
+    changed.withColumn("Id", F.col("Id").cast(second.split()[1].strip(","))).write.mode("append").parquet(scratch)
+    with pytest.raises(SchemaMismatch):
+        read_with_schema(spark, scratch, declared)
+
+
 def test_csv_export_round_trip(spark, scratch):
     # Made-up posts for this test: multi-line HTML, quotes, commas, an empty
     # body, a NULL body and the literal text NA.
