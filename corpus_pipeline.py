@@ -13,7 +13,7 @@ from forumlens.llm.corpus import read_table, tokenizer_file
 from forumlens.llm.language_id import UNDETERMINED, identify_languages, labelled_sample
 from forumlens.llm.near_copies import group_near_copies
 from forumlens.llm.packing import pack_documents
-from forumlens.llm.quality_rules import judge_quality
+from forumlens.llm.quality_rules import drop_bad_texts
 from forumlens.llm.secret_scan import mask_secrets
 from forumlens.session import fresh_path
 
@@ -41,7 +41,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return _without(docs, judge_quality(docs.withColumn("text_key", _text_key())))
+    return drop_bad_texts(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

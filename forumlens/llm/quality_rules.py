@@ -31,6 +31,8 @@ CORE_FACTOR = 1.61
 STEPS = 4
 # Squared distance beyond which a text is an outlier: about one in a million normal ones.
 CUTOFF = 30.0
+# Most groups whose estimates (about 100 bytes each) are sent to every executor.
+BROADCAST_GROUPS = 100_000
 
 
 def _repeat_words(words: Column) -> Column:
@@ -150,6 +152,18 @@ def robust_estimates(vectors: DataFrame, spreads: dict[str, float] = SPREADS, st
     return cut_lineage(estimate)
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+
+
+def _with_verdict(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
+    # One row per language and source, so nearly always few; beyond that Spark shuffles.
+    if estimates.count() <= BROADCAST_GROUPS:
+        estimates = F.broadcast(estimates)
+    kept = ~F.col("base_failed") & (_distance(list(SPREADS)) <= CUTOFF)
+    return vectors.join(estimates, "kind", "left").withColumn("kept", F.coalesce(kept, F.lit(False)))
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Judge every text: its statistics, ``base_failed`` and ``kept``, without the text.
 
@@ -160,12 +174,23 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     Estimates come from texts that pass the plain limits. Repeated rows are judged
     alike; columns named like an added one are replaced; an empty table stays empty.
     """
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    stats = cut_lineage(text_statistics(docs).withColumn("base_failed", failed))
+    stats = cut_lineage(text_statistics(docs).withColumn("base_failed", _base_failed()))
     vectors = _vectors(stats)
     estimates = robust_estimates(vectors.where(~F.col("base_failed")).select("kind", *SPREADS))
-    verdict = ~F.col("base_failed") & (_distance(list(SPREADS)) <= CUTOFF)
-    return vectors.join(estimates, "kind", "left").select(*stats.columns, F.coalesce(verdict, F.lit(False)).alias("kept"))
+    return _with_verdict(vectors, estimates).select(*stats.columns, "kept")
+
+
+def drop_bad_texts(docs: DataFrame) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with their texts and columns as they were.
+
+    The statistics are computed once for the estimates and again for the verdicts,
+    which costs less than shuffling all texts to join them with stored ones.
+    """
+    stats = text_statistics(docs.select("text", "lang", "source")).where(~_base_failed())
+    estimates = robust_estimates(cut_lineage(_vectors(stats).select("kind", *SPREADS)))
+    again = text_statistics(docs.select("text", "lang", "source", F.struct("*").alias("row")))
+    judged = _with_verdict(_vectors(again.withColumn("base_failed", _base_failed())), estimates)
+    return judged.where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
