@@ -186,8 +186,10 @@ def drop_bad_texts(docs: DataFrame) -> DataFrame:
     The statistics are computed once for the estimates and again for the verdicts,
     which costs less than shuffling all texts to join them with stored ones.
     """
-    stats = text_statistics(docs.select("text", "lang", "source")).where(~_base_failed())
-    estimates = robust_estimates(cut_lineage(_vectors(stats).select("kind", *SPREADS)))
+    stats = _vectors(text_statistics(docs.select("text", "lang", "source")).withColumn("base_failed", _base_failed()))
+    # Stored before it is filtered: a filter moved below would compute each statistic again and again.
+    vectors = cut_lineage(stats.select("kind", "base_failed", *SPREADS))
+    estimates = robust_estimates(vectors.where(~F.col("base_failed")))
     again = text_statistics(docs.select("text", "lang", "source", F.struct("*").alias("row")))
     judged = _with_verdict(_vectors(again.withColumn("base_failed", _base_failed())), estimates)
     return judged.where("kept").select("row.*")
