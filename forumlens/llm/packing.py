@@ -25,7 +25,7 @@ from forumlens.llm.piece_store import PieceStore
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 # Documents encoded at a time.
-SLICE = 10_000
+SLICE = 2500
 
 
 class OpenWindows:

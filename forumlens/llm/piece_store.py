@@ -9,7 +9,7 @@ import unicodedata
 from collections.abc import Callable, Sequence
 
 # Pieces a worker keeps; with more than that it starts afresh.
-KEPT_PIECES = 1_200_000
+KEPT_PIECES = 500_000
 
 
 def lower_each(text: str) -> str:
