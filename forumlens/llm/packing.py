@@ -25,7 +25,7 @@ from forumlens.llm.piece_store import PieceStore
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 # Documents encoded at a time.
-SLICE = 2500
+SLICE = 1000
 
 
 class OpenWindows:
@@ -95,24 +95,39 @@ def stored_tokenizer(path: str) -> PieceStore:
     ends = np.zeros(tokenizer.get_vocab_size(), bool)
     for token, i in tokenizer.get_vocab().items():
         ends[i] = token.endswith(suffix)
+    specials = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+
+    def joint(texts: list[str], between: str) -> tuple[np.ndarray, bytes]:
+        # Each call costs more than a word, so texts go to the library a hundred at a time.
+        lines = [between.join([*texts[at : at + 100], ""]) for at in range(0, len(texts), 100)]
+        found = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, "<u4") for x in found])
+        return ids, ids.tobytes()
 
     def encode(texts: list[str]) -> list[bytes]:
-        # A piece of letters alone is one word, whose last token shows its end. Such
-        # pieces go to the library together, as each call costs more than a word.
-        found = dict.fromkeys(texts, b"")
+        found = {}
+        # A piece of letters alone is one word, whose last token shows its end.
         words = [text for text in texts if text.isalpha()]
-        lines = [" ".join(words[at : at + 100]) for at in range(0, len(words), 100)]
         if words:
-            encoded = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-            ids = np.concatenate([np.array(x.ids, "<u4") for x in encoded])
-            raw, stops = ids.tobytes(), (4 * np.flatnonzero(ends[ids]) + 4).tolist()
+            ids, raw = joint(words, " ")
+            stops = (4 * np.flatnonzero(ends[ids]) + 4).tolist()
             found |= {word: raw[start:stop] for word, start, stop in zip(words, [0, *stops], stops, strict=False)}
+        # Other pieces may be several words; a special token, which none of them holds, parts them.
         others = [text for text in texts if not text.isalpha()]
-        for text, x in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            found[text] = struct.pack(f"<{len(x.ids)}I", *x.ids)
+        whole = [text for text in others if not specials or any(x in text for x in specials)]
+        if whole:
+            others = list(set(others).difference(whole))
+            for text, x in zip(whole, tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
+                found[text] = struct.pack(f"<{len(x.ids)}I", *x.ids)
+        if others:
+            between, number = next(iter(specials.items()))
+            ids, raw = joint(others, between)
+            stops = (4 * np.flatnonzero(ids == number)).tolist()
+            starts = [0, *(stop + 4 for stop in stops)]
+            found |= {text: raw[start:stop] for text, start, stop in zip(others, starts, stops, strict=False)}
         return [found[text] for text in texts]
 
-    return PieceStore(encode, [t.content for t in tokenizer.get_added_tokens_decoder().values()])
+    return PieceStore(encode, list(specials))
 
 
 def document_pieces(docs: DataFrame, path: str, window: int = WINDOW) -> DataFrame:

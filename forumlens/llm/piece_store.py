@@ -8,6 +8,10 @@ keeps the ids of pieces and hands only new ones to the tokenizer.
 import unicodedata
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # Pieces a worker keeps; with more than that it starts afresh.
 KEPT_PIECES = 500_000
 
@@ -34,34 +38,48 @@ class PieceStore:
         self.whole = ["\x1c", "\x1d", "\x1e", "\x1f", *special]
         self.known: dict[str, bytes] = {}
 
-    def _pieces(self, text: str) -> list[str]:
+    def _spaced(self, text: str) -> str | None:
+        """The pieces of a text with a blank between them; None if it must stay whole."""
         if any(x in text for x in self.whole):
-            return [text]
+            return None
         if text.isascii():
             lower = text.lower()
         else:
             lower = lower_each(unicodedata.normalize("NFC", text))
             if not unicodedata.is_normalized("NFC", lower):
-                return [text]
-        return lower.split()
+                return None
+        return " ".join(lower.split())
 
-    def encode_batch(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
-        found, gaps, new = {}, [], set()
-        for text in set(texts):
-            pieces = self._pieces(text)
-            ids = list(map(self.known.get, pieces))
-            places = [i for i, x in enumerate(ids) if x is None]
-            missing = [pieces[i] for i in places]
-            new.update(missing)
-            gaps.append((places, missing))
-            found[text] = ids
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces; new ones are encoded and kept."""
+        ids = list(map(self.known.get, pieces))
+        places = [i for i, x in enumerate(ids) if x is None]
+        new = [pieces[i] for i in places]
+        for i, x in zip(places, self.encode(new)):
+            ids[i] = x
         if len(self.known) + len(new) > KEPT_PIECES:
             self.known = {}
-        pieces = list(new)
-        self.known.update(zip(pieces, self.encode(pieces)))
-        for ids, (places, missing) in zip(found.values(), gaps):
-            for i, piece in zip(places, missing):
-                ids[i] = self.known[piece]
-        joined = {text: b"".join(ids) for text, ids in found.items()}
-        return [joined[text] for text in texts]
+        self.known.update(zip(pieces, ids))
+        return ids
+
+    def encode_batch(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text, as little-endian unsigned 32-bit integers."""
+        distinct = list(set(texts))
+        split = pc.split_pattern(pa.array(map(self._spaced, distinct), pa.string()), " ")
+        pieces = split.flatten().dictionary_encode()
+        ids = self._ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+
+        # Lay the ids of all pieces one after the other, without a step of Python for each.
+        known = np.frombuffer(b"".join(ids), "<u4")
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        firsts = np.cumsum(sizes) - sizes
+        places = pieces.indices.to_numpy()
+        lengths = sizes[places]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        laid = known[np.arange(ends[-1]) + np.repeat(firsts[places] - ends[:-1], lengths)].tobytes()
+
+        bounds = (4 * ends[split.offsets.to_numpy()]).tolist()
+        found = {text: laid[start:end] for text, start, end in zip(distinct, bounds, bounds[1:])}
+        whole = [text for text, unsplit in zip(distinct, split.is_null().to_pylist()) if unsplit]
+        found |= zip(whole, self.encode(whole))
+        return [found[text] for text in texts]
