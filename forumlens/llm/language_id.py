@@ -9,7 +9,6 @@ thousands of them by a letter.
 
 import unicodedata
 from collections import Counter
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -151,12 +150,6 @@ class LanguageModel:
         )
 
 
-@lru_cache(maxsize=2)
-def language_model(sample: tuple[tuple[str, tuple[str, ...]], ...]) -> LanguageModel:
-    """The model of a sample, built once per process."""
-    return LanguageModel(sample)
-
-
 def labelled_sample(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> tuple[tuple[str, tuple[str, ...]], ...]:
     """At most ``texts`` whole texts per language, picked by hash, sorted by language.
 
@@ -185,7 +178,8 @@ def identify_languages(docs: DataFrame, sample: tuple[tuple[str, tuple[str, ...]
     ``lang_pred`` or ``score`` are replaced.
     """
     def prepare():
-        model = language_model(sample)
+        # Built anew by each task, so that idle workers don't keep its tables.
+        model = LanguageModel(sample)
         return lambda texts: model.predict([text or "" for text in texts])
 
     return add_from_texts(docs, {"lang_pred": pa.string(), "score": pa.float64()}, prepare, keep_text=True)
