@@ -61,8 +61,10 @@ def labelled_shingles(words: np.ndarray) -> np.ndarray:
     first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
     if len(first) < len(ranked):
         earlier = np.arange(len(ranked)) - np.repeat(first, np.diff(np.r_[first, len(ranked)]))
-        digests[order] = (ranked + earlier.astype(np.uint64)) * _MIX
-        digests ^= digests >> np.uint64(31)
+        # First occurrences keep their digest, which texts without the repeats share.
+        repeats = earlier > 0
+        mixed = (ranked[repeats] + earlier[repeats].astype(np.uint64)) * _MIX
+        digests[order[repeats]] = mixed ^ (mixed >> np.uint64(31))
     return digests
 
 

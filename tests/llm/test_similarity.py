@@ -24,6 +24,15 @@ def test_near_copies_are_grouped(spark):
     assert all(kept == (i == component) for i, (component, kept) in got.items())
 
 
+def test_a_repeated_sentence_leaves_a_near_copy(spark):
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(words), " ".join([*words, *words[100:112]])]
+    a, b = (labelled_shingles(word_numbers(text)) for text in texts)
+    assert aligned_similarity(a, b) == 296 / 308
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.component_id for r in group_near_copies(docs).collect()] == [0, 0]
+
+
 def test_similarity_counts_shingles_in_order():
     words = [f"w{i}" for i in range(104)]
     a = labelled_shingles(word_numbers(" ".join(words)))
