@@ -10,7 +10,6 @@ covers enough of both.
 
 import hashlib
 import re
-from zlib import crc32
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,10 +36,30 @@ _ORDERS = np.random.default_rng(5).integers(1, 2**63, SKETCHES, np.uint64) * np.
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
 
 
+def _digest(data: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
+class _WordDigests(dict):
+    """Digests of the words met, computed once each and forgotten when too many."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= 200_000:
+            self.clear()
+        self[word] = number = _digest(word.encode())
+        return number
+
+
+_DIGESTS = _WordDigests()
+
+
 def word_numbers(text: str) -> np.ndarray:
-    """The words of a text, regardless of case and symbols, as 16-bit digests."""
-    words = _WORDS.findall(text.lower())
-    return np.fromiter((crc32(w.encode()) & 0xFFFF for w in words), np.uint16, len(words))
+    """The words of a text, regardless of case and symbols, as 64-bit digests."""
+    return _numbers(_WORDS.findall(text.lower()))
+
+
+def _numbers(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(_DIGESTS.__getitem__, words), np.int64, len(words)).view(np.uint64)
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
@@ -51,7 +70,7 @@ def labelled_shingles(words: np.ndarray) -> np.ndarray:
     if not len(words):
         return np.empty(0, np.uint64)
     size = min(SHINGLE, len(words))
-    windows = np.lib.stride_tricks.sliding_window_view(words.astype(np.uint64), size)
+    windows = np.lib.stride_tricks.sliding_window_view(words, size)
     digests = np.full(len(windows), size, np.uint64)
     for column in windows.T:
         digests = (digests ^ column) * _MIX
@@ -109,10 +128,6 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 CENTRES = 4
 
 
-def _digest(data: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
-
-
 def sketch_texts(docs: DataFrame) -> DataFrame:
     """Add ``copy_key`` (equal for texts of the same words), ``words`` and ``sketches``.
 
@@ -120,16 +135,17 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
     """
 
     def sketch(texts: list[str | None]) -> tuple[list, list, list]:
-        keys, numbers, sketches = [], [], []
+        keys, joined, sketches = [], [], []
         for text in texts:
-            words = word_numbers(text or "")
-            known = len(words) > 0
-            keys.append(_digest(words.tobytes()) if known else None)
-            numbers.append(words.tobytes() if known else None)
-            sketches.append(order_sketches(labelled_shingles(words)).view(np.int64) if known else None)
-        return keys, numbers, sketches
-
-    fields = {"copy_key": pa.int64(), "words": pa.binary(), "sketches": pa.list_(pa.int64())}
+            words = _WORDS.findall((text or "").lower())
+            line = " ".join(words)
+            keys.append(_digest(line.encode()) if words else None)
+            joined.append(line if words else None)
+            sketches.append(order_sketches(labelled_shingles(_numbers(words))).view(np.int64) if words else None)
+        return keys, joined, sketches
+
+    # Words compress better than their digests.
+    fields = {"copy_key": pa.int64(), "words": pa.string(), "sketches": pa.list_(pa.int64())}
     return add_from_texts(docs, fields, lambda: sketch)
 
 
@@ -167,7 +183,7 @@ def aligned_pairs(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILA
         pairs = pairs.join(named, side)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=256)(lambda words: labelled_shingles(np.frombuffer(words, np.uint16)))
+        shingles = lru_cache(maxsize=256)(lambda words: labelled_shingles(_numbers(words.split(" "))))
         for batch in batches:
             sides = zip(batch.column("words_a").to_pylist(), batch.column("words_b").to_pylist())
             linked = [aligned_similarity(shingles(a), shingles(b), similarity) > 0 for a, b in sides]
@@ -187,7 +203,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = fresh_path(spark, "near_copies")
-    sketch_texts(docs.drop("component_id", "kept")).write.parquet(folder)
+    sketch_texts(docs.drop("component_id", "kept")).write.parquet(folder, compression="zstd")
     stored = spark.read.parquet(folder)
     texts = stored.where("copy_key IS NOT NULL").dropDuplicates(["copy_key"])
     links = aligned_pairs(candidate_pairs(texts.select("copy_key", "sketches")), texts)

@@ -33,6 +33,11 @@ def test_a_repeated_sentence_leaves_a_near_copy(spark):
     assert [r.component_id for r in group_near_copies(docs).collect()] == [0, 0]
 
 
+def test_different_words_are_told_apart():
+    numbers = word_numbers(" ".join(f"n{i}" for i in range(100_000)))
+    assert len(np.unique(numbers)) == 100_000
+
+
 def test_similarity_counts_shingles_in_order():
     words = [f"w{i}" for i in range(104)]
     a = labelled_shingles(word_numbers(" ".join(words)))
