@@ -5,7 +5,8 @@ evenly; its largest coordinate, with sign, names the corner of the cross-polytop
 that it is closest to. Near vectors share such corners. Every table of buckets
 combines three rotations, and a vector also enters the buckets of its second-best
 corners, so few tables find nearly all pairs. Vectors that meet in a bucket are
-compared by their exact cosine and so grouped; within a group all links are counted.
+compared by their exact cosine unless other links connect them already; within a
+group all links are counted.
 """
 
 from collections.abc import Iterator
@@ -17,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumlens.llm.bucket_groups import connect_members, spanning_forest
 from forumlens.llm.corpus import read_table
-from forumlens.operators.graph import connected_components
 from forumlens.session import cut_lineage
 
 COSINE = 0.9
@@ -28,7 +29,7 @@ TABLES = 8
 PROBES = ((0, 0, 0), (0, 0, 1), (0, 1, 0), (1, 0, 0), (0, 1, 1), (1, 0, 1), (1, 1, 0))
 # Vectors compared with each other at once; a larger group is split into such blocks.
 BLOCK = 1024
-# Vectors of a bucket that its other vectors are compared with.
+# Vectors of a bucket that its other vectors are compared with first.
 PARTNERS = 3
 
 
@@ -98,15 +99,18 @@ def vector_buckets(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(hashed, "vec_id bigint, bucket bigint")
 
 
-def linked_pairs(vectors: DataFrame, cosine: float) -> DataFrame:
-    """Links ``a``, ``b`` that connect all near vectors which share a bucket.
-
-    Each vector of a bucket is compared with a few others of it, picked by hash and
-    so different ones in each bucket, never with all.
-    """
+def shared_buckets(vectors: DataFrame) -> DataFrame:
+    """The buckets that several vectors are in: ``bucket`` and ``vec_id``."""
     buckets = vector_buckets(vectors)
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = cut_lineage(buckets.join(shared, "bucket").select("bucket", "vec_id"))
+    return cut_lineage(buckets.join(shared, "bucket").select("bucket", "vec_id"))
+
+
+def linked_pairs(members: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
+    """Links ``a``, ``b`` between each vector of a bucket and a few others of it.
+
+    These are picked by hash, and so are different ones in each bucket.
+    """
     order = Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "vec_id"), "vec_id")
     partners = (
         members.withColumn("place", F.row_number().over(order))
@@ -134,6 +138,24 @@ def linked_pairs(vectors: DataFrame, cosine: float) -> DataFrame:
     return pairs.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def linked_groups(blocks: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
+    """Links ``a``, ``b`` between groups that have near vectors in a pair of blocks."""
+    payload = vectors.select(F.col("vec_id").alias("id"), "embedding", F.size("embedding").alias("size"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        first, second = table.filter(table["lower"]), table.filter(pc.invert(table["lower"]))
+        links = []
+        if first.num_rows and second.num_rows:
+            near = _matrix(first["embedding"]) @ _matrix(second["embedding"]).T >= cosine
+            groups, others = first["group"].to_numpy(), second["group"].to_numpy()
+            at, to = np.nonzero(near & (groups[:, None] != others))
+            links = spanning_forest(np.unique(np.column_stack([groups[at], others[to]]), axis=0).tolist())
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    dealt = blocks.join(payload, "id").select("bucket", "low", "high", "size", "lower", "group", "embedding")
+    return dealt.groupBy("bucket", "low", "high", "size").applyInArrow(compare, "a bigint, b bigint")
+
+
 def count_links(groups: DataFrame, cosine: float) -> DataFrame:
     """Each vector's exact number of links: ``vec_id`` and ``n_links``.
 
@@ -180,9 +202,15 @@ def group_near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFra
     vectors = cut_lineage(embeddings.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    labels = cut_lineage(
-        connected_components(linked_pairs(usable, cosine)).select(F.col("user_id").alias("vec_id"), "component_id")
+    members = shared_buckets(usable)
+    groups = connect_members(
+        members.withColumnRenamed("vec_id", "id"),
+        linked_pairs(members, usable, cosine),
+        PARTNERS + 1,
+        BLOCK,
+        lambda blocks: linked_groups(blocks, usable, cosine),
     )
+    labels = cut_lineage(groups.select(F.col("id").alias("vec_id"), F.col("group").alias("component_id")))
     counts = count_links(usable.join(labels, "vec_id"), cosine)
     return (
         vectors.select("vec_id")
