@@ -5,7 +5,8 @@ before, so repeats count. A sketch keeps the few smallest shingles under one has
 order, in the order of the text; two texts share it if they share both shingles and
 their sequence, which is what few edits leave intact. Texts that share one of
 several sketches are candidates, and are linked if an alignment of their shingles
-covers enough of both.
+covers enough of both. Only candidates that other links connect already are not
+compared.
 """
 
 import hashlib
@@ -16,11 +17,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumlens.llm.bucket_groups import connect_members, find_root, spanning_forest
 from forumlens.llm.corpus import add_from_texts, read_table
-from forumlens.operators.graph import connected_components
 from forumlens.session import cut_lineage, fresh_path
 
 SHINGLE = 5
@@ -124,8 +126,10 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return aligned / (total - aligned) if aligned >= least * (total - aligned) else 0.0
 
 
-# Texts of a bucket that its other texts are compared with.
+# Texts of a bucket that its other texts are compared with first.
 CENTRES = 4
+# Texts compared with as many others at once; a larger bucket is split into such blocks.
+BLOCK = 512
 
 
 def sketch_texts(docs: DataFrame) -> DataFrame:
@@ -149,16 +153,20 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
     return add_from_texts(docs, fields, lambda: sketch)
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of different texts that share a sketch, through its centres.
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """The sketches that several texts have: ``bucket``, ``copy_key`` and ``size``."""
+    buckets = texts.select("copy_key", F.explode(F.array_distinct("sketches")).alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return cut_lineage(buckets.join(shared, "bucket"))
+
+
+def central_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of each text of a bucket and the bucket's most central ones.
 
     In a large group of near copies most texts resemble the one they all derive
-    from, and that one shares the most sketches with others. So each text of a
-    bucket is paired with the bucket's most central ones, never with all.
+    from, and that one shares the most sketches with others. So these pairs link
+    most of such a group.
     """
-    buckets = texts.select("copy_key", F.explode(F.array_distinct("sketches")).alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = cut_lineage(buckets.join(shared, "bucket"))
     central = members.groupBy("copy_key").agg(F.sum("size").alias("weight"))
     order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "copy_key")
     centres = (
@@ -192,6 +200,53 @@ def aligned_pairs(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILA
     return pairs.select("a", "b", "words_a", "words_b").mapInArrow(align, "a bigint, b bigint")
 
 
+def linked_groups(blocks: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links ``a``, ``b`` between groups that have near copies in a pair of blocks."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        roots: dict[int, int] = {}
+        links = spanning_forest(_near_groups(table, similarity, roots), roots)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    payload = texts.select(F.col("copy_key").alias("id"), "words", "sketches")
+    return blocks.join(payload, "id").groupBy("bucket", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+
+
+def _near_groups(table: pa.Table, similarity: float, roots: dict[int, int]) -> Iterator[tuple[int, int]]:
+    """The groups of near copies, one from each side of a pair of blocks.
+
+    Texts that share several sketches are compared in the bucket of the first one,
+    and no more once ``roots`` connects their groups.
+    """
+    first, second = table.filter(table["lower"]), table.filter(pc.invert(table["lower"]))
+    if not first.num_rows or not second.num_rows:
+        return
+    bucket = table["bucket"][0].as_py()
+    sides = []
+    for side in (first, second):
+        shingles = [labelled_shingles(_numbers(words.split(" "))) for words in side["words"].to_pylist()]
+        sketches = np.array(side["sketches"].to_pylist(), np.int64)
+        sides.append((shingles, sketches, side["id"].to_numpy(), side["group"].to_numpy()))
+    (texts, sketches, ids, groups), (others, other_sketches, other_ids, other_groups) = sides
+    lengths = np.array([len(x) for x in others])
+    starts = np.r_[0, np.cumsum(lengths)[:-1]]
+    known, numbers = np.unique(np.concatenate(others), return_inverse=True)
+    # Two texts outside the main group stand on both sides, and are compared once.
+    main = second["main"].to_numpy()
+    for text, sketch, number, group in zip(texts, sketches, ids, groups.tolist()):
+        same = other_sketches == sketch
+        here = same.any(1) & (sketch[same.argmax(1)] == bucket)
+        wanted = here & (other_groups != group) & (main | (other_ids > number))
+        if not wanted.any():
+            continue
+        held = np.isin(known, text, assume_unique=True)
+        common = np.add.reduceat(held[numbers], starts, dtype=np.int64)
+        for at in np.flatnonzero(wanted & (common >= similarity * (len(text) + lengths - common))).tolist():
+            other = int(other_groups[at])
+            if find_root(roots, group) != find_root(roots, other) and aligned_similarity(text, others[at], similarity):
+                yield group, other
+
+
 def group_near_copies(docs: DataFrame) -> DataFrame:
     """Group near copies: all columns but the text, ``component_id`` and ``kept``.
 
@@ -206,8 +261,14 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     sketch_texts(docs.drop("component_id", "kept")).write.parquet(folder, compression="zstd")
     stored = spark.read.parquet(folder)
     texts = stored.where("copy_key IS NOT NULL").dropDuplicates(["copy_key"])
-    links = aligned_pairs(candidate_pairs(texts.select("copy_key", "sketches")), texts)
-    groups = connected_components(links).select(F.col("user_id").alias("copy_key"), F.col("component_id").alias("group"))
+    members = shared_buckets(texts.select("copy_key", "sketches"))
+    groups = connect_members(
+        members.select("bucket", F.col("copy_key").alias("id")),
+        aligned_pairs(central_pairs(members), texts),
+        CENTRES + 1,
+        BLOCK,
+        lambda blocks: linked_groups(blocks, texts),
+    ).withColumnRenamed("id", "copy_key")
     rows = stored.drop("words", "sketches").join(groups, "copy_key", "left")
     rows = rows.withColumn("group", F.coalesce("group", "copy_key"))
     first = rows.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))

@@ -33,6 +33,18 @@ def test_a_repeated_sentence_leaves_a_near_copy(spark):
     assert [r.component_id for r in group_near_copies(docs).collect()] == [0, 0]
 
 
+def test_near_copies_among_texts_with_a_common_passage(spark):
+    # All share 85 of 100 shingles, which is too few; each pair shares 90.
+    passage = [f"w{i}" for i in range(89)]
+    texts = [
+        " ".join([*passage, *(f"p{pair}x{i}" for i in range(5)), *(f"o{pair}y{side}x{i}" for i in range(10))])
+        for pair in range(150) for side in range(2)
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in group_near_copies(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(300)}
+
+
 def test_different_words_are_told_apart():
     numbers = word_numbers(" ".join(f"n{i}" for i in range(100_000)))
     assert len(np.unique(numbers)) == 100_000
