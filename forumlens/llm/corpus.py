@@ -25,6 +25,7 @@ SPARK_TYPES = {
     pa.string(): StringType(),
     pa.binary(): BinaryType(),
     pa.list_(pa.int64()): ArrayType(LongType()),
+    pa.list_(pa.binary()): ArrayType(BinaryType()),
 }
 
 

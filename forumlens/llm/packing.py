@@ -8,12 +8,12 @@ the whole corpus, and only its last few windows can stay loosely filled.
 """
 
 import struct
-import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,29 +133,28 @@ def stored_tokenizer(path: str) -> PieceStore:
 def document_pieces(docs: DataFrame, path: str, window: int = WINDOW) -> DataFrame:
     """Cut every document's ids, closed by an end-of-document id, into windows.
 
-    One row per piece: ``doc_id``, ``start``, ``length``, ``ids_crc32`` and
-    ``doc_tokens``.
+    One row per piece: ``doc_id``, ``start``, ``length``, ``ids`` and ``doc_tokens``.
     """
     end = END_OF_DOCUMENT.to_bytes(4, "little")
 
     def prepare():
         tokenizer = stored_tokenizer(path)
 
-        def cut(texts: list[str | None]) -> list[list[list[int]]]:
+        def cut(texts: list[str | None]) -> list[list]:
             ids = [x + end for x in tokenizer.encode_batch([text or "" for text in texts])]
-            return [[[zlib.crc32(x[at : at + 4 * window]) for at in range(0, len(x), 4 * window)] for x in ids],
+            return [[[x[at : at + 4 * window] for at in range(0, len(x), 4 * window)] for x in ids],
                     [len(x) // 4 for x in ids]]
 
         return cut
 
-    fields = {"pieces": pa.list_(pa.int64()), "doc_tokens": pa.int64()}
+    fields = {"pieces": pa.list_(pa.binary()), "doc_tokens": pa.int64()}
     tokenised = add_from_texts(docs.select("doc_id", "text"), fields, prepare, SLICE)
     start = F.col("place") * window
-    return tokenised.select("doc_id", "doc_tokens", F.posexplode("pieces").alias("place", "ids_crc32")).select(
+    return tokenised.select("doc_id", "doc_tokens", F.posexplode("pieces").alias("place", "ids")).select(
         "doc_id",
         start.cast("bigint").alias("start"),
         F.least(F.lit(window), F.col("doc_tokens") - start).cast("bigint").alias("length"),
-        "ids_crc32",
+        "ids",
         "doc_tokens",
     )
 
@@ -165,23 +164,29 @@ def pack_documents(docs: DataFrame, path: str, window: int = WINDOW) -> DataFram
 
     ``path`` is a tokenizer file of the ``tokenizers`` library. Returns one row
     per piece: ``doc_id``, ``start`` (ids of its document before it), ``length``,
-    ``ids_crc32`` (of its little-endian unsigned 32-bit ids), ``doc_tokens``,
-    ``sequence_id`` and ``offset`` in that sequence. A null or empty text is a
-    document of its closing id alone; repeated rows are packed each for itself;
-    an empty table gives no rows; other columns are ignored.
+    ``ids`` (little-endian unsigned 32-bit numbers), ``doc_tokens``, ``sequence_id``
+    and ``offset`` in that sequence. A null or empty text is a document of its
+    closing id alone; repeated rows are packed each for itself; an empty table
+    gives no rows; other columns are ignored.
     """
     pieces = document_pieces(docs, path, window)
-    order = [(c, "descending") for c in ["length", "doc_id", "start", "ids_crc32", "doc_tokens"]]
+    order = [(c, "descending") for c in ["length", "doc_id", "start", "doc_tokens", "ids"]]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if batches:
+        if batches := list(batches):
             # Sorted by all columns, so that a repeated task numbers windows alike.
-            table = pa.Table.from_batches(batches).sort_by(order)
-            numbers, offsets = best_fit_decreasing(table["length"].to_pylist(), window)
+            table = pa.Table.from_batches(batches).combine_chunks()
+            del batches
+            places = pc.sort_indices(table, order)
+            numbers, offsets = best_fit_decreasing(table["length"].take(places).to_pylist(), window)
             first = TaskContext.get().partitionId() << 32
-            table = table.append_column("sequence_id", pa.array([first + n for n in numbers], pa.int64()))
-            yield from table.append_column("offset", pa.array(offsets, pa.int64())).to_batches()
+            added = [pa.array([first + n for n in numbers], pa.int64()), pa.array(offsets, pa.int64())]
+            # A slice at a time, so that the ids aren't all held twice.
+            for at in range(0, len(places), SLICE):
+                part = table.take(places.slice(at, SLICE))
+                for name, values in zip(["sequence_id", "offset"], added):
+                    part = part.append_column(name, values.slice(at, SLICE))
+                yield from part.to_batches()
 
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     # The random salt of equal seeds spreads repeated rows, and again alike in a repeated task.
@@ -189,5 +194,6 @@ def pack_documents(docs: DataFrame, path: str, window: int = WINDOW) -> DataFram
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    """All documents packed into training sequences, with a checksum of each piece's ids."""
+    packed = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from forumlens.llm.corpus import tokenizer_file
-from forumlens.llm.packing import best_fit_decreasing, pack_documents, stored_tokenizer
+from forumlens.llm.packing import END_OF_DOCUMENT, best_fit_decreasing, pack_documents, stored_tokenizer
 from forumlens.llm.token_counts import TokenCounter, count_tokens
 from forumlens.llm.word_bpe import encode_texts, encoder
 
@@ -60,6 +60,11 @@ def test_every_token_is_packed_once(spark):
             ends.append(offset + length)
         assert ends[-1] <= 32
     assert len([p for p in packed if p.start == 0]) == len(rows)
+    expected, _ = library_ids("word_bpe_49k.json")
+    for doc_id in set(range(1, len(TEXTS))) - {3}:
+        pieces = sorted((p for p in packed if p.doc_id == doc_id), key=lambda p: p.start)
+        ids = b"".join(p.ids for p in pieces)
+        assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == [*expected[doc_id], END_OF_DOCUMENT]
 
 
 def test_empty_tables(spark):
