@@ -5,7 +5,8 @@ words, and a block matches a template that it contains to a large enough share.
 Tokens are ranked by their frequency in the whole corpus. To reach the share, a
 block must hold one of a template's few rarest tokens, so only these are joined;
 blocks that are too short, or whose remaining tokens can't make up the share, drop
-out before the sets are compared. No matching block is missed.
+out before the sets are compared. No matching block is missed. Licenses of similar
+wording are told apart by the phrases that name them, which a block must hold whole.
 
 Some phrases also count by themselves: then every place where a phrase's words
 stand in sequence is reported.
@@ -28,17 +29,27 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Statements that licensed works carry, and the license they name.
+_GPL_HEADER = (
+    "you can redistribute it and or modify it under the terms of the gnu general public license"
+    " as published by the free software foundation either version {} of the license"
+)
+_LGPL_HEADER = "you can redistribute it and or modify it under the terms of the gnu {} general public license"
+# Statements that licensed works carry, the license they name, and the phrases in them
+# that tell it from others.
 NOTICES = {
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "you may not use this file except in compliance with the apache license version 2 0": "apache-2",
-    "licensed under the gnu general public license version 3": "gpl-3",
-    "licensed under the gnu general public license version 2": "gpl-2",
-    "you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "subject to the terms of the mozilla public license v 2 0": "mpl-2",
-    "licensed under a creative commons attribution sharealike international license": "cc-by-sa",
-    "licensed under a creative commons attribution noncommercial international license": "cc-by-nc",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": ("mit",),
+    "you may not use this file except in compliance with the apache license version 2 0": ("apache-2", "apache license"),
+    "licensed under the gnu general public license version 3": ("gpl-3", "gnu general public license", "version 3"),
+    "licensed under the gnu general public license version 2": ("gpl-2", "gnu general public license", "version 2"),
+    _GPL_HEADER.format(3): ("gpl-3", "gnu general public license", "version 3"),
+    _GPL_HEADER.format(2): ("gpl-2", "gnu general public license", "version 2"),
+    "licensed under the gnu lesser general public license": ("lgpl", "lesser general public license"),
+    _LGPL_HEADER.format("lesser"): ("lgpl", "lesser general public license"),
+    _LGPL_HEADER.format("library"): ("lgpl", "library general public license"),
+    "redistribution and use in source and binary forms with or without modification are permitted": ("bsd",),
+    "subject to the terms of the mozilla public license v 2 0": ("mpl-2", "mozilla public license"),
+    "licensed under a creative commons attribution sharealike international license": ("cc-by-sa", "sharealike"),
+    "licensed under a creative commons attribution noncommercial international license": ("cc-by-nc", "noncommercial"),
 }
 # Share of a notice's tokens that a block must contain.
 CONTAINMENT = 0.9
@@ -81,15 +92,19 @@ def _templates(spark: SparkSession, ranks: dict[int, int], vocabulary: list[str]
     them can't contain enough of the others.
     """
     rows = []
-    for texts, share, phrase in ((PHRASES, 1.0, True), (NOTICES, CONTAINMENT, False)):
-        for text, label in texts.items():
+    phrases = {text: (label,) for text, label in PHRASES.items()}
+    for texts, share, phrase in ((phrases, 1.0, True), (NOTICES, CONTAINMENT, False)):
+        for text, (label, *names) in texts.items():
             words = [vocabulary.index(word) for word in text.split()]
+            telling = [[vocabulary.index(word) for word in name.split()] for name in names]
             tokens = sorted({ranks[word] for word in words})
             needed = math.ceil(share * len(tokens))
             for place, token in enumerate(tokens[: len(tokens) - needed + 1]):
-                rows.append((token, place, label, phrase, words, tokens, needed))
+                rows.append((token, place, label, phrase, words, telling, tokens, needed))
     return spark.createDataFrame(
-        rows, "token int, place int, label string, phrase boolean, words array<bigint>, tokens array<int>, needed int"
+        rows,
+        "token int, place int, label string, phrase boolean, words array<bigint>, telling array<array<bigint>>,"
+        " tokens array<int>, needed int",
     )
 
 
@@ -183,20 +198,22 @@ def _matching_blocks(blocks: DataFrame, templates: DataFrame, size: int) -> Data
         .where("common >= needed")
     )
 
-    def follows(start: Column) -> Column:
-        return F.forall(
-            F.transform("words", lambda word, i: start - F.get("words", F.lit(0)) + word + i * size),
+    def opens(start: Column, words: Column) -> Column:
+        first = F.get(words, F.lit(0))
+        return (start % size == first) & F.forall(
+            F.transform(words, lambda word, i: start - first + word + i * size),
             lambda place: F.array_contains("inside", place),
         )
 
-    opening = F.filter("inside", lambda place: place % size == F.get("words", F.lit(0)))
+    named = F.forall("telling", lambda words: F.exists("inside", lambda place: opens(place, words)))
     places = F.transform(
-        F.filter(opening, follows),
+        F.filter("inside", lambda place: opens(place, F.col("words"))),
         lambda place: F.struct(F.floor(place / size).alias("word"), F.col("label").alias("label")),
     )
     none = F.array().cast("array<struct<word:bigint,label:string>>")
     return (
-        joined.withColumn("starts", F.when(F.col("phrase"), places).otherwise(none))
+        joined.where(named)
+        .withColumn("starts", F.when(F.col("phrase"), places).otherwise(none))
         .where(~F.col("phrase") | (F.size("starts") > 0))
         .select("row", "label", "starts", (F.col("common") / F.size("tokens")).alias("share"))
     )
