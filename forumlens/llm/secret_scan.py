@@ -26,16 +26,25 @@ LEAST_SECRET = 8
 SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
 
 # Parts that only count together: who (an identifier), what (an opaque string of
-# mixed case with digits), where (an endpoint).
+# mixed case with digits), where (an endpoint). A URL may hold all three as
+# scheme://user:password@host; there a password of any form counts as opaque. One with
+# a slash, which URLs should encode, is still taken for a password if it is long.
+PASSWORD = r"(?:[^\s\"'<>/@]+|[A-Za-z0-9+/_-]{24,})"
 IDENTIFIER = (
     r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{12,}"
     r"|\b(?i:client_id|user_?name|account_id|login)[\"']?\x20*[:=]\x20*[\"']?[\w.@-]{4,}"
+    rf"|(?<=://)[^\s\"'<>/:@]+(?=:{PASSWORD}@)"
 )
 OPAQUE = (
-    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9A-Z+/_-]*[a-z])(?=[0-9a-z+/_-]*[A-Z])"
+    rf"(?<=:)(?<=://[^\s\"'<>/:@]{{0,100}}:){PASSWORD}(?=@)"
+    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9A-Z+/_-]*[a-z])(?=[0-9a-z+/_-]*[A-Z])"
     r"[A-Za-z0-9+/_-]{24,}"
 )
-ENDPOINT = r"\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqps?|ftps?)://[^\s\"'<>]{4,}"
+ENDPOINT = (
+    r"\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqps?|ftps?)://"
+    rf"(?!(?:[^\s\"'<>/:@]*:)?{PASSWORD}@)[^\s\"'<>]{{4,}}"
+    r"|@(?<=://[^\s\"'<>@]{1,1000}@)[^\s\"'<>]+"
+)
 # Parts belong together if at most this many code points lie between them. Longer
 # than any of these scopes, cells let the interval join meet by equal keys.
 SCOPE = 200
