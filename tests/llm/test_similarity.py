@@ -74,16 +74,16 @@ def test_near_vectors_match_brute_force(spark):
 
 
 def test_near_vectors_of_a_dense_topic_are_linked(spark):
-    # Pairs at cosine 0.97 among vectors of one topic, about 0.8 from each other.
+    # Pairs at cosine 0.99 among vectors of one topic, which are at about 0.92.
     rng = np.random.default_rng(6)
     topic = rng.normal(size=32)
     topic /= np.linalg.norm(topic)
     apart = rng.normal(size=(400, 32)) / 32**0.5
-    rows = np.concatenate([topic + 0.5 * apart, topic + 0.5 * apart + 0.2 * rng.normal(size=apart.shape) / 32**0.5])
+    rows = np.concatenate([topic + 0.3 * apart, topic + 0.3 * apart + 0.1 * rng.normal(size=apart.shape) / 32**0.5])
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
-    near = unit @ unit.T >= 0.95
+    near = unit @ unit.T >= 0.98
     table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
-    got = {r.vec_id: r.n_links for r in group_near_vectors(table, 0.95).collect()}
+    got = {r.vec_id: r.n_links for r in group_near_vectors(table, 0.98).collect()}
     assert np.mean([got[i] == n - 1 for i, n in enumerate(near.sum(1))]) >= 0.99
 
 
