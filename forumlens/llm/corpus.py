@@ -7,12 +7,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StringType, StructType
 
+from forumlens.session import fresh_path
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A corpus table of a data folder, through Spark's own reader."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The same rows, written to the shared folder and read again.
+
+    Later steps start from there, also when executors are lost.
+    """
+    path = fresh_path(rows.sparkSession, "corpus")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
