@@ -87,7 +87,8 @@ def term_shards(terms: DataFrame, shard_terms: int = SHARD_TERMS) -> DataFrame:
 
     sizes = terms.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / shard_terms).alias("shards"))
     dealt = terms.join(sizes, "lang").withColumn("shard", F.pmod(F.xxhash64("term"), "shards"))
-    return dealt.groupBy("lang", "shard").applyInArrow(place, schema)
+    # Dealt anew, or the join above would leave all shards of a language in one task.
+    return dealt.repartition("lang", "shard").groupBy("lang", "shard").applyInArrow(place, schema)
 
 
 class Vocabulary:

@@ -66,7 +66,8 @@ def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The texts that stand between ``starts`` and ``ends``, which may overlap."""
     lengths = ends - starts
     bounds = np.concatenate([[0], np.cumsum(lengths)])
-    places = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+    places = np.repeat(starts - bounds[:-1], lengths)
+    places += np.arange(bounds[-1])
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data[places])]
     return pa.Array.from_buffers(pa.large_string(), len(starts), buffers)
 
