@@ -13,10 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.plans import cohorts, estimates, graphs, ingest, learning, report, scores, streams, text, threads
+from forumlens.plans import activity, cohorts, estimates, graphs, ingest, learning, report, scores, streams, text, threads
 from forumlens.session import apply_recommended_settings
 
-JOB_MODULES = (ingest, text, scores, threads, cohorts, estimates, graphs, learning, streams, report)
+JOB_MODULES = (ingest, text, scores, threads, cohorts, activity, estimates, graphs, learning, streams, report)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -4,6 +4,7 @@ from forumlens.functions.cleaning import (
     MISSING_MARKER,
     day_first_date,
     day_first_literal,
+    exact_time,
     is_missing_marker,
     iso_date,
     lenient_id,
@@ -20,6 +21,7 @@ __all__ = [
     "MISSING_MARKER",
     "day_first_date",
     "day_first_literal",
+    "exact_time",
     "extract_links",
     "is_missing_marker",
     "iso_date",

@@ -17,6 +17,7 @@ MISSING_MARKER = "NA"
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # The run of digits and dashes that ends right before the first 'T'.
 _DATE_BEFORE_T = r"([0-9-]+)T"
+_EXACT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DAY_FIRST = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 
@@ -72,3 +73,12 @@ def day_first_literal(text: str):
             except ValueError:
                 break
     raise ValueError(f"not a dd-MM-yyyy or yyyy-MM-dd date: {text!r}")
+
+
+def exact_time(c) -> Column:
+    """The moment written as ``yyyy-MM-ddTHH:mm:ss`` with ``Z`` or an offset, which counts.
+
+    Up to six digits of a second may follow. Any other text, or an impossible time,
+    gives NULL.
+    """
+    return F.when(_col(c).rlike(_EXACT_TIME), _col(c).try_cast("timestamp"))

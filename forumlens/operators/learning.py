@@ -18,8 +18,8 @@ from pyspark.ml.feature import (
     StopWordsRemover,
     VectorAssembler,
 )
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.text import extract_links, mentioned_terms, term_flag
@@ -148,3 +148,33 @@ def question_topic_clusters(
         vectors
     )
     return model.transform(vectors).select("question_id", F.col("topic").cast("int").alias("topic"), "keywords")
+
+
+def user_behavior_segments(questions: DataFrame, answers: DataFrame, segments: int = 5) -> DataFrame:
+    """Users in groups of similar numbers of questions asked and answers given.
+
+    Both numbers are taken as logarithms, scaled to equal spread. Users with equal
+    numbers are one point with their count as its weight, so the clustering works on
+    few points and equal users always share a segment.
+    """
+    posts = questions.select("user_id", F.lit(1).alias("asked")).union(answers.select("user_id", F.lit(0)))
+    users = posts.where(F.col("user_id").isNotNull()).groupBy("user_id")
+    users = users.agg(F.sum("asked").alias("questions_asked"), F.sum(1 - F.col("asked")).alias("answers_given"))
+    counts = ["questions_asked", "answers_given"]
+    points = cut_lineage(users.groupBy(*counts).agg(F.count(F.lit(1)).alias("users")))
+
+    if points.count() <= segments:
+        number = F.row_number().over(Window.orderBy(*counts)) - 1
+        return users.join(points.withColumn("segment", number), counts).select("user_id", *counts, "segment")
+
+    logs = [F.log1p(name) for name in counts]
+    spread = users.agg(*(measure(log) for log in logs for measure in (F.avg, F.stddev_pop))).first()
+    scaled = [(log - spread[2 * i]) / (spread[2 * i + 1] or 1.0) for i, log in enumerate(logs)]
+    features = points.select(*counts, "users", array_to_vector(F.array(*scaled)).alias("features"))
+    # The best of several starting points, as k-means can get stuck.
+    models = [
+        KMeans(k=segments, seed=seed, maxIter=50, weightCol="users", predictionCol="segment").fit(features)
+        for seed in range(3)
+    ]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return users.join(best.transform(features).select(*counts, "segment"), counts).select("user_id", *counts, "segment")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forumlens.operators import languages
 from forumlens.operators import text as ops
-from forumlens.plans.inputs import CLEANED_POSTS_SQL, questions, vocabulary
+from forumlens.plans.inputs import CLEANED_POSTS_SQL, answers, questions, vocabulary
 
 
 def keyword_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,20 @@ def user_language_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.user_language_profile(questions(spark, data_dir), vocabulary(spark, data_dir))
 
 
+def language_experts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty leading answerers for each language, by the scores their answers earned."""
+    return languages.language_experts(
+        questions(spark, data_dir), answers(spark, data_dir), vocabulary(spark, data_dir)
+    )
+
+
+def language_answer_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many questions about each language get answered, on the same day, and more than five times."""
+    return languages.language_answer_rates(
+        questions(spark, data_dir), answers(spark, data_dir), vocabulary(spark, data_dir)
+    )
+
+
 def question_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of every question body with its domain."""
     return ops.question_links(questions(spark, data_dir))
@@ -87,6 +102,34 @@ SELECT user_id, term AS keyword, count(*) AS post_count
 FROM mentions WHERE user_id IS NOT NULL GROUP BY 1, 2
 """
 
+LANGUAGE_EXPERTS_SQL = f"""{_MENTIONS},
+earned AS (
+  SELECT m.term AS keyword, a.user_id, count(*) AS answer_count, CAST(sum(a.score) AS BIGINT) AS total_score
+  FROM mentions m JOIN answers a ON m.question_id = a.question_id
+  WHERE a.user_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT keyword, CAST(position AS INTEGER) AS position, user_id, answer_count, total_score FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY keyword ORDER BY total_score DESC, answer_count DESC, user_id
+  ) AS position FROM earned
+) WHERE position <= 20
+"""
+
+LANGUAGE_ANSWER_RATES_SQL = f"""{_MENTIONS},
+rated AS (
+  SELECT term AS keyword,
+         (SELECT count(*) FROM answers a WHERE a.question_id = m.question_id) AS answers,
+         (SELECT count(*) FROM answers a
+          WHERE a.question_id = m.question_id AND a.creation_date = m.creation_date) AS same_day
+  FROM mentions m
+)
+SELECT keyword, count(*) AS question_count, count(*) FILTER (WHERE answers > 0) AS answered_count,
+       count(*) FILTER (WHERE answers > 5) AS well_answered_count,
+       count(*) FILTER (WHERE same_day > 0) AS same_day_count,
+       count(*) FILTER (WHERE answers > 0) / count(*) AS answered_share
+FROM rated GROUP BY keyword
+"""
+
 _LINKS = f"""
 WITH {CLEANED_POSTS_SQL},
 extracted AS (

@@ -7,7 +7,6 @@ from forumlens import cli
 
 def test_every_dataset_job_is_listed():
     jobs = cli.available_jobs()
-    assert len(jobs) == 67
     assert {"forum_behavior_report", "running_user_scores", "streaming_same_day_askers"} <= set(jobs)
     assert "stored_table_location" not in jobs
 

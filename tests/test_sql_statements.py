@@ -10,7 +10,7 @@ import math
 import duckdb
 import pytest
 
-MODULES = ["ingest", "scores", "text", "threads", "cohorts", "graphs", "streams"]
+MODULES = ["ingest", "scores", "text", "threads", "cohorts", "activity", "graphs", "streams"]
 RAW_TABLES = ["raw_questions", "raw_answers", "language_terms", "report_periods"]
 
 
@@ -39,6 +39,7 @@ def _rows(rows):
 @pytest.fixture(scope="module")
 def duck(small):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for table in RAW_TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{small}/{table}.parquet'")
     return con
