@@ -7,9 +7,11 @@ that window. Each Spark partition packs the pieces dealt to it, so no task sees
 the whole corpus, and only its last few windows can stay loosely filled.
 """
 
+import os
 import struct
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -84,48 +86,47 @@ def best_fit_decreasing(lengths: Sequence[int], window: int = WINDOW) -> tuple[l
 def stored_tokenizer(path: str) -> PieceStore:
     """The ``tokenizers`` library's encoder of a file behind a store of pieces."""
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import Sequence as Steps
+    from tokenizers.pre_tokenizers import WhitespaceSplit
 
-    tokenizer = Tokenizer.from_file(path)
+    # A task has one core; threads of the library's own would only cost time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer, plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
     suffix = tokenizer.model.end_of_word_suffix
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if not suffix or tokenizer.encode(" \n\t ", add_special_tokens=False).ids:
+    for each in (tokenizer, plain):
+        each.no_truncation()
+        each.no_padding()
+    split = tokenizer.pre_tokenizer.pre_tokenize_str("ab" + punctuation)
+    if not suffix or len(split) != 2 or tokenizer.encode(" \n\t ", add_special_tokens=False).ids:
         raise ValueError(f"{path} doesn't mark the ends of words, so texts can't be encoded in pieces")
+    # Words of letters are lower-cased already, and only need parting from each other.
+    plain.normalizer = None
+    plain.pre_tokenizer = Steps([WhitespaceSplit(), tokenizer.pre_tokenizer[1]])
 
     ends = np.zeros(tokenizer.get_vocab_size(), bool)
     for token, i in tokenizer.get_vocab().items():
         ends[i] = token.endswith(suffix)
     specials = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
 
-    def joint(texts: list[str], between: str) -> tuple[np.ndarray, bytes]:
-        # Each call costs more than a word, so texts go to the library a hundred at a time.
-        lines = [between.join([*texts[at : at + 100], ""]) for at in range(0, len(texts), 100)]
-        found = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.concatenate([np.array(x.ids, "<u4") for x in found])
-        return ids, ids.tobytes()
+    def encode_words(words: list[str]) -> dict[str, bytes]:
+        # Each call costs more than a word, so words go to the library a hundred at a time.
+        lines = [" ".join(words[at : at + 100]) for at in range(0, len(words), 100)]
+        found = plain.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, "<u4") for x in found]) if found else np.zeros(0, "<u4")
+        # The last token of a word shows its end.
+        raw, stops = ids.tobytes(), (4 * np.flatnonzero(ends[ids]) + 4).tolist()
+        return {word: raw[start:stop] for word, start, stop in zip(words, [0, *stops], stops, strict=False)}
 
     def encode(texts: list[str]) -> list[bytes]:
-        found = {}
-        # A piece of letters alone is one word, whose last token shows its end.
-        words = [text for text in texts if text.isalpha()]
-        if words:
-            ids, raw = joint(words, " ")
-            stops = (4 * np.flatnonzero(ends[ids]) + 4).tolist()
-            found |= {word: raw[start:stop] for word, start, stop in zip(words, [0, *stops], stops, strict=False)}
-        # Other pieces may be several words; a special token, which none of them holds, parts them.
-        others = [text for text in texts if not text.isalpha()]
-        whole = [text for text in others if not specials or any(x in text for x in specials)]
-        if whole:
-            others = list(set(others).difference(whole))
-            for text, x in zip(whole, tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-                found[text] = struct.pack(f"<{len(x.ids)}I", *x.ids)
-        if others:
-            between, number = next(iter(specials.items()))
-            ids, raw = joint(others, between)
-            stops = (4 * np.flatnonzero(ids == number)).tolist()
-            starts = [0, *(stop + 4 for stop in stops)]
-            found |= {text: raw[start:stop] for text, start, stop in zip(others, starts, stops, strict=False)}
-        return [found[text] for text in texts]
+        # Punctuation after a word of letters is parted from it; other texts stay whole.
+        stems = [text.rstrip(punctuation) for text in texts]
+        stems = [stem if stem.isalpha() else "" for stem in stems]
+        rests = [text[len(stem) :] for text, stem in zip(texts, stems)]
+        found = encode_words(list(filter(None, set(stems)))) | {"": b""}
+        others = list(set(rests))
+        for text, x in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            found[text] = struct.pack(f"<{len(x.ids)}I", *x.ids)
+        return [found[stem] + found[rest] for stem, rest in zip(stems, rests)]
 
     return PieceStore(encode, list(specials))
 

@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Pieces a worker keeps; with more than that it starts afresh.
+# Pieces a worker keeps, none of them longer than so many characters.
 KEPT_PIECES = 500_000
+LONGEST_KEPT = 100
 
 
 def lower_each(text: str) -> str:
@@ -37,6 +38,7 @@ class PieceStore:
         # str.split() also cuts at four control characters that aren't white space.
         self.whole = ["\x1c", "\x1d", "\x1e", "\x1f", *special]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _spaced(self, text: str) -> str | None:
         """The pieces of a text with a blank between them; None if it must stay whole."""
@@ -52,14 +54,17 @@ class PieceStore:
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         """The ids of distinct pieces; new ones are encoded and kept."""
-        ids = list(map(self.known.get, pieces))
-        places = [i for i, x in enumerate(ids) if x is None]
-        new = [pieces[i] for i in places]
-        for i, x in zip(places, self.encode(new)):
-            ids[i] = x
-        if len(self.known) + len(new) > KEPT_PIECES:
-            self.known = {}
-        self.known.update(zip(pieces, ids))
+        missing = [piece for piece in pieces if piece not in self.known]
+        new = [piece for piece in missing if piece not in self.older]
+        self.known.update((piece, self.older[piece]) for piece in missing if piece in self.older)
+        self.known.update(zip(new, self.encode(new)))
+        ids = [self.known[piece] for piece in pieces]
+        for piece in new:
+            if len(piece) > LONGEST_KEPT:
+                del self.known[piece]
+        if len(self.known) > KEPT_PIECES // 2:
+            # What is still in use comes back from there.
+            self.older, self.known = self.known, {}
         return ids
 
     def encode_batch(self, texts: Sequence[str]) -> list[bytes]:
