@@ -6,7 +6,7 @@ of near copies, mask secrets, pack what is left. Every stage is written as Parqu
 and read again, so a lost executor never costs more than the stage at hand.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm.corpus import read_table, tokenizer_file
@@ -18,19 +18,6 @@ from forumlens.llm.secret_scan import mask_secrets
 from forumlens.session import fresh_path
 
 
-def _text_key() -> Column:
-    """Tells apart the texts of rows that repeat a document's id."""
-    return F.xxhash64(F.coalesce("text", F.lit("")))
-
-
-def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose verdict is ``kept``; ``verdicts`` has ``doc_id`` and ``text_key``."""
-    dropped = verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("gone"), "text_key").distinct()
-    keyed = docs.withColumn("text_key", _text_key())
-    same = keyed["doc_id"].eqNullSafe(dropped["gone"]) & (keyed["text_key"] == dropped["text_key"])
-    return keyed.join(dropped, same, "left_anti").drop("text_key")
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's language from its text; documents without one go."""
     found = identify_languages(docs, labelled_sample(docs))
@@ -46,9 +33,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, rows that repeat it included."""
-    groups = group_near_copies(docs.select("doc_id", "text", _text_key().alias("text_key")))
-    first = _without(docs, groups).withColumn("text_key", _text_key())
-    return first.dropDuplicates(["doc_id", "text_key"]).drop("text_key")
+    # These are never null, and equal only for rows with one id and one text.
+    doc_key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc_key")
+    text_key = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
+    keys = ["doc_key", "text_key"]
+    groups = group_near_copies(docs.select("doc_id", "text", doc_key, text_key))
+    kept = groups.where("kept").select(keys).distinct()
+    # The texts move once: the join leaves repeated rows in one place.
+    rows = docs.select(F.struct("*").alias("row"), doc_key, text_key)
+    return rows.join(kept, keys).dropDuplicates(keys).select("row.*")
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
