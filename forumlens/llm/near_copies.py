@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlens.llm.bucket_groups import connect_members, find_root, spanning_forest
-from forumlens.llm.corpus import add_from_texts, read_table
+from forumlens.llm.corpus import add_from_texts, read_table, stored
 from forumlens.session import cut_lineage, fresh_path
 
 SHINGLE = 5
@@ -208,7 +208,10 @@ def linked_groups(blocks: DataFrame, texts: DataFrame, similarity: float = SIMIL
         links = spanning_forest(_near_groups(table, similarity, roots), roots)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
+    # Stored, so that Spark knows how few texts are left to compare before it moves any.
+    blocks = stored(blocks)
     payload = texts.select(F.col("copy_key").alias("id"), "words", "sketches")
+    payload = payload.join(blocks.select("id").distinct(), "id", "left_semi")
     return blocks.join(payload, "id").groupBy("bucket", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
@@ -259,8 +262,8 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = fresh_path(spark, "near_copies")
     sketch_texts(docs.drop("component_id", "kept")).write.parquet(folder, compression="zstd")
-    stored = spark.read.parquet(folder)
-    texts = stored.where("copy_key IS NOT NULL").dropDuplicates(["copy_key"])
+    sketched = spark.read.parquet(folder)
+    texts = sketched.where("copy_key IS NOT NULL").dropDuplicates(["copy_key"])
     members = shared_buckets(texts.select("copy_key", "sketches"))
     groups = connect_members(
         members.select("bucket", F.col("copy_key").alias("id")),
@@ -269,7 +272,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
         BLOCK,
         lambda blocks: linked_groups(blocks, texts),
     ).withColumnRenamed("id", "copy_key")
-    rows = stored.drop("words", "sketches").join(groups, "copy_key", "left")
+    rows = sketched.drop("words", "sketches").join(groups, "copy_key", "left")
     rows = rows.withColumn("group", F.coalesce("group", "copy_key"))
     first = rows.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     labelled = rows.join(first, "group", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
