@@ -50,24 +50,24 @@ def running_user_scores(ledger: DataFrame) -> DataFrame:
     score; fully equal rows each get their own step of the running sum.
 
     The ledger is shuffled once, on the segment key (user, undated flag, day,
-    post type): running sums within segments, segment totals and the final
-    join all use that partitioning. Only the segment totals move again, to
-    be accumulated per user.
+    post type): the running sums within segments and the segment totals, which are
+    the last of these sums, read the same shuffle. Only the totals move again, to be
+    accumulated per user.
     """
     seg_keys = ["user_id", "undated", "day", "post_type"]
-    keyed = ledger.withColumns(
-        {
-            "undated": F.col("creation_date").isNull(),
-            "day": F.coalesce(F.col("creation_date"), F.lit(_ANY_DAY)),
-        }
+    keyed = ledger.select(
+        "user_id",
+        F.col("creation_date").isNull().alias("undated"),
+        F.coalesce(F.col("creation_date"), F.lit(_ANY_DAY)).alias("day"),
+        "post_type",
+        "post_id",
+        "score",
     )
-    within = (
-        Window.partitionBy(*seg_keys)
-        .orderBy(F.col("post_id").asc(), F.col("score").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = Window.partitionBy(*seg_keys).orderBy(F.col("post_id").asc(), F.col("score").asc())
+    local = keyed.withColumn("step", F.row_number().over(order)).withColumn(
+        "local_total", F.sum("score").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    local = keyed.withColumn("local_total", F.sum("score").over(within))
-    segments = local.groupBy(*seg_keys).agg(F.sum("score").alias("segment_score"))
+    segments = local.groupBy(*seg_keys).agg(F.max_by("local_total", "step").alias("segment_score"))
     before = (
         Window.partitionBy("user_id")
         .orderBy(F.col("undated").desc(), F.col("day").asc(), F.col("post_type").asc())
@@ -77,7 +77,12 @@ def running_user_scores(ledger: DataFrame) -> DataFrame:
         *seg_keys, F.coalesce(F.sum("segment_score").over(before), F.lit(0)).alias("offset")
     )
     return local.join(offsets, seg_keys, "inner").select(
-        *LEDGER_COLUMNS, (F.col("offset") + F.col("local_total")).cast("long").alias("total_score")
+        "user_id",
+        F.when(~F.col("undated"), F.col("day")).alias("creation_date"),
+        "score",
+        "post_type",
+        "post_id",
+        (F.col("offset") + F.col("local_total")).cast("long").alias("total_score"),
     )
 
 

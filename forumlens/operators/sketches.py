@@ -4,20 +4,16 @@ Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its
 Greenwald-Khanna aggregate; both merge partial sketches map-side, so a hot
 question, day or user never gathers its rows in one place.
 
-Heavy domains use mergeable Misra-Gries summaries (Agarwal et al., "Mergeable
-Summaries", PODS 2012): every task keeps at most ``capacity`` counters over
-its links, the per-task summaries are summed by domain, and each estimate
-undercounts the true count by at most ``T / (capacity + 1)`` for T links.
+Heavy domains use Spark's frequent-items aggregate, which keeps a fixed number of
+counters over all links.
 """
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.operators.threads import answers_per_question
-from forumlens.session import cut_lineage
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -61,32 +57,6 @@ def answer_count_quantiles(answers: DataFrame, quantiles=QUANTILES, accuracy: in
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-task summary: at most ``capacity`` (domain, count) counters plus one
-    row with a NULL domain carrying the task's number of links."""
-
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            seen = pdf["domain"].value_counts()
-            total += int(seen.sum())
-            counters = counters.add(seen, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                # Merge step: subtract the (capacity+1)-th largest count from
-                # every counter and drop those that reach zero.
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame(
-            {
-                "domain": pd.Series([*counters.index, None], dtype="object"),
-                "link_count": pd.Series([*counters.values, total], dtype="int64"),
-            }
-        )
-
-    return summarize
-
-
 def approx_top_domains(
     domains: DataFrame,
     support: float = 0.01,
@@ -98,21 +68,18 @@ def approx_top_domains(
     ``domains`` holds one row per link (column ``domain``, non-empty). Every
     domain with at least ``support * T`` links is reported, none with fewer
     than ``reject_below * T``, and each estimate is within ``error * T``.
-    Summaries get half the error budget as slack, so the cut between the two
+    The summary gets half the error budget as slack, so the cut between the two
     thresholds is safe.
     """
     if not 0 < reject_below < support or error <= 0:
         raise ValueError("need 0 < reject_below < support and error > 0")
     slack = min(error, support - reject_below) / 2
-    capacity = math.ceil(1 / slack)
-    summaries = domains.select("domain").mapInPandas(
-        _misra_gries(capacity), "domain string, link_count long"
+    # A summary of n counters is off by less than 3 / n of all links, and at most
+    # 1 / reject_below domains can have enough of them.
+    counters, most = math.ceil(3 / slack), math.ceil(1 / reject_below)
+    summary = domains.agg(
+        F.expr(f"approx_top_k(domain, {min(most, counters)}, {counters})").alias("top"),
+        F.count("domain").alias("total"),
     )
-    # Summaries are merged by domain across tasks and kept as a checkpoint;
-    # the link total (the NULL-domain row) is read back as one number.
-    merged = cut_lineage(summaries.groupBy("domain").agg(F.sum("link_count").alias("link_count")))
-    total = merged.where(F.col("domain").isNull()).agg(F.sum("link_count")).first()[0] or 0
-    cut = (reject_below + support - slack) / 2
-    return merged.where(
-        F.col("domain").isNotNull() & (F.col("link_count") >= F.lit(total * cut))
-    ).select("domain", F.col("link_count").cast("long").alias("link_count"))
+    found = summary.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * (reject_below + support) / 2)
+    return found.select(F.col("item").alias("domain"), F.col("count").alias("link_count"))

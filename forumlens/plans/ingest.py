@@ -22,7 +22,7 @@ from forumlens.plans.inputs import (
     raw_questions,
 )
 from forumlens.session import dataset_key, shared_path
-from forumlens.sources.raw import CSV_NULL, read_csv_export, table_path
+from forumlens.sources.raw import read_csv_export, table_path
 from forumlens.sources.tables import read_catalog_table, save_bucketed, store_table
 
 BUCKETS = 16
@@ -48,12 +48,12 @@ def import_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports of a data folder into the stored collections, as they are.
 
     Questions and answers each become a stored table, which a later load
-    replaces. A missing value is written ``\\N`` there. Returns the rows of both with their ``post_type``; columns that
-    only the other kind has are NULL.
+    replaces. Returns the rows of both with their ``post_type``; columns that only the
+    other kind has are NULL.
     """
     loaded = []
     for kind in ("question", "answer"):
-        rows = read_csv_export(spark, table_path(data_dir, f"raw_{kind}s", "csv"), f"raw_{kind}s", CSV_NULL)
+        rows = read_csv_export(spark, table_path(data_dir, f"raw_{kind}s", "csv"), f"raw_{kind}s")
         loaded.append(_store(spark, rows, data_dir, f"imported_{kind}s").withColumn("post_type", F.lit(kind)))
     return loaded[0].unionByName(loaded[1], allowMissingColumns=True).select(
         "post_type", "Id", "OwnerUserId", "CreationDate", "ClosedDate", "ParentId", "Score", "Title", "Body"

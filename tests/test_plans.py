@@ -153,3 +153,11 @@ def test_whole_sorted_result(spark):
     rows = spark.range(30).withColumn("n", F.col("id") % 7)
     got = top_k(rows, [F.col("n").desc(), F.col("id").asc()], None)
     assert [tuple(r) for r in got.collect()] == sorted(((i, i % 7) for i in range(30)), key=lambda r: (-r[1], r[0]))
+
+
+def test_running_scores_shuffle_the_ledger_once(spark, small):
+    running = score_jobs.running_user_scores(spark, small)
+    running.collect()
+    final = running._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("Scan parquet") == 2
+    assert "ReusedExchange" in final

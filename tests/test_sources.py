@@ -41,6 +41,16 @@ def test_every_file_is_checked_on_every_load(spark, scratch, second):
         read_with_schema(spark, scratch, declared)
 
 
+@pytest.mark.parametrize("column", RAW_QUESTIONS.names)
+def test_file_that_lacks_a_column_is_rejected(spark, small, scratch, column):
+    posts = raw_questions(spark, small)
+    posts.repartition(2).write.mode("append").parquet(scratch)
+    assert read_with_schema(spark, scratch, RAW_QUESTIONS).count() == posts.count()
+    posts.limit(3).drop(column).write.mode("append").parquet(scratch)
+    with pytest.raises(SchemaMismatch, match=column):
+        read_with_schema(spark, scratch, RAW_QUESTIONS)
+
+
 def test_csv_export_round_trip(spark, scratch):
     # Made-up posts for this test: multi-line HTML, quotes, commas, an empty
     # body, a NULL body and the literal text NA.
@@ -49,6 +59,8 @@ def test_csv_export_round_trip(spark, scratch):
         (2, "NA", "2008-08-02T00:00:00Z", "NA", -1, None, ""),
         (3, " 7 ", "NA", "2009-01-01T00:00:00Z", 0, "t", None),
         (4, "", "", None, 5, "x", "NA"),
+        (5, "\\N", "null", "\\", 5, '"', '""'),
+        (6, None, None, None, 5, None, None),
     ]
     df = spark.createDataFrame(rows, RAW_QUESTIONS)
     path = os.path.join(scratch, "questions.csv")
@@ -60,7 +72,7 @@ def test_csv_export_round_trip(spark, scratch):
         .csv(path)
     )
     back = read_csv_export(spark, path, "raw_questions")
-    assert back.count() == 4
+    _same(back, df)
     got = {r.Id: r for r in back.collect()}
     assert got[1].Body == '<p>line one\nline "two"</p>'
     assert got[4].Body == "NA"
