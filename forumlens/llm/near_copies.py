@@ -18,6 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +54,7 @@ class _WordDigests(dict):
 
 
 _DIGESTS = _WordDigests()
+_PACKER, _UNPACKER = zstandard.ZstdCompressor(), zstandard.ZstdDecompressor()
 
 
 def word_numbers(text: str) -> np.ndarray:
@@ -102,6 +104,16 @@ def order_sketches(shingles: np.ndarray) -> np.ndarray:
     return digests
 
 
+def packed_words(line: str) -> bytes:
+    """The words of a text, compressed once for all the ways they travel."""
+    return _PACKER.compress(line.encode())
+
+
+def packed_shingles(packed: bytes) -> np.ndarray:
+    """The labelled shingles of packed words."""
+    return labelled_shingles(_numbers(_UNPACKER.decompress(packed).decode().split(" ")))
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shared shingles in the best alignment, over all of both; 0 if under ``least``.
 
@@ -135,7 +147,7 @@ BLOCK = 512
 def sketch_texts(docs: DataFrame) -> DataFrame:
     """Add ``copy_key`` (equal for texts of the same words), ``words`` and ``sketches``.
 
-    Texts without a word get nulls. The text itself is dropped.
+    ``words`` are packed. Texts without a word get nulls. The text itself is dropped.
     """
 
     def sketch(texts: list[str | None]) -> tuple[list, list, list]:
@@ -144,12 +156,12 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
             words = _WORDS.findall((text or "").lower())
             line = " ".join(words)
             keys.append(_digest(line.encode()) if words else None)
-            joined.append(line if words else None)
+            joined.append(packed_words(line) if words else None)
             sketches.append(order_sketches(labelled_shingles(_numbers(words))).view(np.int64) if words else None)
         return keys, joined, sketches
 
     # Words compress better than their digests.
-    fields = {"copy_key": pa.int64(), "words": pa.string(), "sketches": pa.list_(pa.int64())}
+    fields = {"copy_key": pa.int64(), "words": pa.binary(), "sketches": pa.list_(pa.int64())}
     return add_from_texts(docs, fields, lambda: sketch)
 
 
@@ -191,7 +203,7 @@ def aligned_pairs(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILA
         pairs = pairs.join(named, side)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=256)(lambda words: labelled_shingles(_numbers(words.split(" "))))
+        shingles = lru_cache(maxsize=256)(packed_shingles)
         for batch in batches:
             sides = zip(batch.column("words_a").to_pylist(), batch.column("words_b").to_pylist())
             linked = [aligned_similarity(shingles(a), shingles(b), similarity) > 0 for a, b in sides]
@@ -224,7 +236,7 @@ def _near_groups(table: pa.Table, similarity: float, roots: dict[int, int]) -> I
     bucket = table["bucket"][0].as_py()
     sides = []
     for side in (first, second):
-        shingles = [labelled_shingles(_numbers(words.split(" "))) for words in side["words"].to_pylist()]
+        shingles = list(map(packed_shingles, side["words"].to_pylist()))
         sketches = np.array(side["sketches"].to_pylist(), np.int64)
         sides.append((shingles, sketches, side["id"].to_numpy(), side["group"].to_numpy()))
     (texts, sketches, ids, groups), (others, other_sketches, other_ids, other_groups) = sides

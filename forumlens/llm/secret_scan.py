@@ -35,15 +35,16 @@ IDENTIFIER = (
     r"|\b(?i:client_id|user_?name|account_id|login)[\"']?\x20*[:=]\x20*[\"']?[\w.@-]{4,}"
     rf"|(?<=://)[^\s\"'<>/:@]+(?=:{PASSWORD}@)"
 )
+# The first group of these two is what leads up to the part and isn't in it.
 OPAQUE = (
-    rf"(?<=:)(?<=://[^\s\"'<>/:@]{{0,100}}:){PASSWORD}(?=@)"
+    rf"(://[^\s\"'<>/:@]*+:){PASSWORD}(?=@)"
     r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9A-Z+/_-]*[a-z])(?=[0-9a-z+/_-]*[A-Z])"
     r"[A-Za-z0-9+/_-]{24,}"
 )
 ENDPOINT = (
     r"\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqps?|ftps?)://"
     rf"(?!(?:[^\s\"'<>/:@]*:)?{PASSWORD}@)[^\s\"'<>]{{4,}}"
-    r"|@(?<=://[^\s\"'<>@]{1,1000}@)[^\s\"'<>]+"
+    rf"|(://(?:[^\s\"'<>/:@]*+:{PASSWORD}|[^\s\"'<>/:@]++)@)[^\s\"'<>]+"
 )
 # Parts belong together if at most this many code points lie between them. Longer
 # than any of these scopes, cells let the interval join meet by equal keys.
@@ -53,12 +54,15 @@ CELL = 1024
 MASK = "[secret removed]"
 
 
-def match_spans(text: Column, pattern: str, order: int, kind: str, value_group: int = 0, least: int = 0) -> Column:
+def match_spans(
+    text: Column, pattern: str, order: int, kind: str, value_group: int = 0, least: int = 0, lead_group: int | None = None
+) -> Column:
     """All matches of a pattern as spans, leftmost first and without overlap.
 
     Splitting at the matches gives the text between them; adding up the lengths
     of both gives each match's place. Matches whose ``value_group`` has fewer than
-    ``least`` code points are dropped once the others are placed.
+    ``least`` code points are dropped once the others are placed. A span begins
+    after its match's ``lead_group``, if one is given.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.zip_with(F.split(text, pattern, -1), found, lambda gap, match: F.struct(
@@ -72,6 +76,11 @@ def match_spans(text: Column, pattern: str, order: int, kind: str, value_group:
         return F.struct(end.alias("at"), F.array_append(state.spans, F.struct(begin.alias("start"), end.alias("end"))).alias("spans"))
 
     spans = F.aggregate(steps, start, add, lambda state: state.spans)
+    if lead_group is not None:
+        leads = F.regexp_extract_all(text, F.lit(pattern), F.lit(lead_group))
+        spans = F.zip_with(spans, leads, lambda span, lead: F.struct(
+            (span.start + F.coalesce(F.length(lead), F.lit(0))).alias("start"), span.end.alias("end")
+        ))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
     # The last step is the text after the last match.
     placed = F.zip_with(spans, values, lambda span, value: F.when(F.length(value) >= least, F.struct(
@@ -124,14 +133,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         worded = worded | F.contains(lower, F.lit(word))
     # Few texts have a keyword at all, and finding one is cheap.
     assigned = F.when(worded, match_spans(text, ASSIGN, 0, "assign", 1, LEAST_SECRET)).otherwise(F.array().cast(SPANS))
-    weak = {"identifier": IDENTIFIER, "opaque": OPAQUE, "endpoint": ENDPOINT}
+    weak = {"identifier": (IDENTIFIER, None), "opaque": (OPAQUE, 1), "endpoint": (ENDPOINT, 1)}
     scanned = cut_lineage(
         docs.drop("key", "base", "spans", "parts")
         .withColumn("key", F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b")))
         .withColumn("base", F.array_sort(F.concat(
             assigned, match_spans(text, ACCESS, 1, "access"), match_spans(text, HEX, 2, "hex")
         )))
-        .withColumn("parts", F.concat(*(match_spans(text, p, 3 + i, kind) for i, (kind, p) in enumerate(weak.items()))))
+        .withColumn("parts", F.concat(*(
+            match_spans(text, pattern, 3 + i, kind, lead_group=lead) for i, (kind, (pattern, lead)) in enumerate(weak.items())
+        )))
         .drop("text")
     )
     parts = (

@@ -68,9 +68,9 @@ class WordBpe:
         one before it is the path down to where the two branch.
         """
         found = {}
-        # The path to the node in hand: for each prefix its last token, all its
-        # ids, and where the earliest token that could still grow begins.
-        above: list[tuple[str, bytes, int]] = [("", b"", 0)]
+        # The path to the node in hand: for each prefix its last token, where that
+        # token begins, and where the earliest token that could still grow begins.
+        above: list[tuple[str, int, int]] = [("", 0, 0)]
         path = ""
         for symbols, word in sorted((w.encode().decode("latin-1").translate(self.aliases), w) for w in words):
             shared, most = 0, min(len(symbols) - 1, len(path))
@@ -79,21 +79,25 @@ class WordBpe:
             del above[shared + 1 :]
             path = symbols[:-1]
             for end in range(shared + 1, len(symbols)):
-                above.append(self._last_token(symbols[:end], above))
-            found[word] = self._last_token(symbols + self.merges.suffix, above)[1]
+                above.append(self._last_token(symbols, end, above))
+            symbols += self.merges.suffix
+            token, start, _ = self._last_token(symbols, len(symbols), above)
+            ids = [self.vocabulary[token]]
+            while start:
+                token, start, _ = above[start]
+                ids.append(self.vocabulary[token])
+            found[word] = np.array(ids[::-1], "<u4").tobytes()
         return found
 
-    def _last_token(self, path: str, above: list[tuple[str, bytes, int]]) -> tuple[str, bytes, int]:
+    def _last_token(self, symbols: str, end: int, above: list[tuple[str, int, int]]) -> tuple[str, int, int]:
         first = above[-1][2]
-        while path[first:] not in self.merges.beginnings:
+        while symbols[first:end] not in self.merges.beginnings:
             first += 1
         for start in range(first, len(above)):
-            token = path[start:]
-            if token in self.vocabulary:
-                before, ids, _ = above[start]
-                if self.merges.stand_together(before, token):
-                    return token, ids + self.vocabulary[token].to_bytes(4, "little"), first
-        raise ValueError(f"the vocabulary lacks the last symbol of {path!r}")
+            token = symbols[start:end]
+            if token in self.vocabulary and self.merges.stand_together(above[start][0], token):
+                return token, start, first
+        raise ValueError(f"the vocabulary lacks the last symbol of {symbols[:end]!r}")
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""

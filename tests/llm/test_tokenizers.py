@@ -33,6 +33,14 @@ def test_word_encoding_matches_the_library():
     assert [bpe.decode(x) for x in found] == [tokenizer.decode(ids, skip_special_tokens=False) for ids in expected]
 
 
+def test_a_very_long_word_takes_time_in_proportion():
+    # A made-up word; with a step that copies its beginning this would take minutes.
+    word = "".join(chr(97 + i * i * 7 % 26) + chr(97 + i % 23) for i in range(150_000))
+    expected = library_ids("word_bpe_49k.json")[1].encode(word, add_special_tokens=False).ids
+    found = encoder(tokenizer_file("word_bpe_49k.json"))[0].encode([word])[0]
+    assert list(struct.unpack(f"<{len(found) // 4}I", found)) == expected
+
+
 @pytest.mark.parametrize("chunk", [1, 7, 16_384])
 def test_token_counts_match_the_library(chunk):
     expected, _ = library_ids("byte_bpe_50k.json")
