@@ -24,11 +24,15 @@ LISTED = 20
 CANDIDATES = 2
 
 
-def phrases(text: str) -> Column:
-    """The pairs of adjacent words of an HTML text, regardless of case, as 64-bit digests."""
+def html_words(text: str) -> Column:
+    """The words of an HTML text in order, lower-cased."""
     plain = F.regexp_replace(F.coalesce(text, F.lit("")), "<[^>]*>", " ")
     found = F.regexp_extract_all(plain, F.lit(r"([\p{L}\p{Nd}]+)"), 1)
-    words = F.split(F.lower(F.array_join(found, " ")), " ")
+    return F.split(F.lower(F.array_join(found, " ")), " ")
+
+
+def phrases(words: str) -> Column:
+    """The pairs of adjacent words as 64-bit digests."""
     pairs = F.greatest(F.size(words) - 1, F.lit(0))
     return F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.xxhash64(a, b))
 
@@ -39,9 +43,10 @@ def weighted_phrases(questions: DataFrame) -> DataFrame:
 
     A phrase in n of N questions weighs ln(N/n). Repeated rows of a question count once.
     """
-    rows = questions.where("question_id IS NOT NULL").select(
-        "question_id", F.array_distinct(F.concat(phrases("title"), phrases("body"))).alias("phrases")
+    texts = questions.where("question_id IS NOT NULL").select(
+        "question_id", html_words("title").alias("title"), html_words("body").alias("body")
     )
+    rows = texts.select("question_id", F.array_distinct(F.concat(phrases("title"), phrases("body"))).alias("phrases"))
     held = cut_lineage(rows.select("question_id", F.explode("phrases").alias("phrase")).distinct())
     everything = rows.select("question_id").distinct().count()
     # Stored, so that a join deals it out anew and can split a frequent phrase.
