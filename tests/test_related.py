@@ -1,12 +1,15 @@
 """Related questions against a comparison of all pairs."""
 
 import math
+import random
 import re
 from collections import defaultdict
+from pathlib import Path
 
 from forumlens.operators.related import related_questions
 from forumlens.plans import inputs, learning
 from forumlens.schemas import QUESTIONS
+from forumlens.session import shared_root
 
 
 def phrases_of(rows):
@@ -80,3 +83,20 @@ def test_related_questions_of_a_small_forum(spark):
     assert check(rows, held, sorted(held)) == 1
     assert {(r.question_id, r.related_id) for r in rows if r.position == 1} >= {(1, 2), (2, 1), (4, 3)}
     assert related_questions(questions.limit(0)).count() == 0
+
+
+def test_related_questions_keep_little_on_disk(spark):
+    # Made-up questions: words drawn at random.
+    draw = random.Random(1)
+    words = [f"word{n}" for n in range(60)]
+    texts = [(n, "", " ".join(draw.choices(words, k=100))) for n in range(3000)]
+    questions = spark.createDataFrame([(n, None, None, None, 0, t, b) for n, t, b in texts], QUESTIONS)
+    folder = Path(shared_root(spark).removeprefix("file:"))
+
+    def stored():
+        return sum(path.stat().st_size for path in folder.rglob("*") if path.is_file())
+
+    before = stored()
+    assert related_questions(questions).count() == 30_000
+    held = sum(map(len, phrases_of(texts).values()))
+    assert stored() - before < 16 * held, (stored() - before) / held
