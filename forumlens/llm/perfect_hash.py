@@ -6,12 +6,15 @@ Since any term falls on some slot, the terms themselves are stored to verify a h
 """
 
 from collections.abc import Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# The first seed to try; Spark's xxhash64 starts with it, too.
+SEED = 42
 # Bits of a level for each term that comes to it.
 _SPARE = 2
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
@@ -19,8 +22,8 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
 
 def digests(terms: pa.Array, seed: int) -> np.ndarray:
     """64-bit digests of texts."""
-    raw = terms.cast(pa.large_binary()).to_pylist()
-    return np.fromiter((xxhash.xxh64_intdigest(term, seed) for term in raw), np.uint64, len(raw))
+    raw = terms.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, raw, repeat(seed)), np.uint64, len(raw))
 
 
 def _places(found: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -48,16 +51,19 @@ class TermSlots:
             left, start = left[~hit], start + size
         return slots
 
-    def find(self, terms: pa.Array) -> np.ndarray:
-        """The slot of each term; -1 for those that have none."""
-        slots = self._slots(digests(terms, self.seed))
+    def find(self, terms: pa.Array, found: np.ndarray | None = None) -> np.ndarray:
+        """The slot of each term; -1 for those that have none.
+
+        ``found`` are the digests of the terms by ``SEED``, where they are known.
+        """
+        slots = self._slots(digests(terms, self.seed) if found is None or self.seed != SEED else found)
         stored = self.terms.take(pa.array(slots, mask=slots < 0)).cast(terms.type)
         return np.where(pc.fill_null(pc.equal(stored, terms), False).to_numpy(zero_copy_only=False), slots, -1)
 
 
 def place_terms(terms: pa.Array) -> TermSlots:
     """Give each of some different terms a slot."""
-    terms, seed = terms.cast(pa.large_string()), 0
+    terms, seed = terms.cast(pa.large_string()), SEED
     while len(np.unique(found := digests(terms, seed))) < len(found):
         seed += 1
     sizes, levels, left = [], [], found

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlens.llm.corpus import read_table, stored
-from forumlens.llm.perfect_hash import TermSlots, digests, place_terms
+from forumlens.llm.perfect_hash import SEED, TermSlots, digests, place_terms
 from forumlens.llm.shared_tables import map_table, share_table
-from forumlens.llm.text_spans import LOWER, add_up, in_slices, numbered, runs, stretches, utf8
+from forumlens.llm.text_spans import LOWER, add_up, adjoining, in_slices, runs, stretches, utf8
 
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
@@ -32,8 +32,8 @@ SHARED_TERMS = 10_000_000
 SHARED_ROWS = 100
 # Slots that a task keeps before it hands their counts on.
 KEPT_SLOTS = 1 << 23
-# The seed with which Spark's xxhash64 starts.
-_SEED = 42
+# Terms that a task gathers before it adds up their documents and hands them on.
+KEPT_TERMS = 1 << 20
 
 _BYTES = np.arange(256)
 _IN_TERM = (_BYTES > 0x7F) | (_BYTES >= ord("A")) & (_BYTES <= ord("Z")) | (_BYTES >= ord("a")) & (_BYTES <= ord("z"))
@@ -42,8 +42,10 @@ _IN_TERM = (_BYTES > 0x7F) | (_BYTES >= ord("A")) & (_BYTES <= ord("Z")) | (_BYT
 def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """All terms of some texts: the row and number of each, and the distinct ones by number."""
     data, bounds = utf8(texts)
-    starts, ends = runs(_IN_TERM[data], bounds)
-    return np.searchsorted(bounds, starts, "right") - 1, *numbered(LOWER[data], starts, ends)
+    inside = _IN_TERM[data]
+    starts, ends = runs(inside, bounds)
+    terms = adjoining(LOWER[data[inside]], ends - starts)
+    return np.searchsorted(bounds, starts, "right") - 1, *coded(terms)
 
 
 def coded(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -52,19 +54,42 @@ def coded(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return found.indices.to_numpy(zero_copy_only=False).astype(np.int64), found.dictionary
 
 
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and how often each occurs."""
+    # Asked for counts, NumPy sorts; else it hashes, which takes many times as long here.
+    return np.unique(keys, return_counts=True)
+
+
+def term_documents(pairs: np.ndarray, langs: pa.Array, terms: pa.Array, documents: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``lang``, ``term`` and ``documents``; the number of a pair is that of its language, then of its term."""
+    lang, term = np.divmod(pairs, max(len(terms), 1))
+    columns = [langs.take(pa.array(lang)), terms.take(pa.array(term)), pa.array(documents)]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "term", "documents"])
+
+
 def frequent_terms(docs: DataFrame, at_least: int = MIN_DOCUMENTS) -> DataFrame:
     """The terms that ``at_least`` so many documents of a language hold: ``lang`` and ``term``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[pa.RecordBatch] = []
+
+        def summed() -> pa.RecordBatch:
+            found = pa.concat_batches(parts)
+            parts.clear()
+            (lang, langs), (term, terms) = (coded(found.column(name)) for name in ["lang", "term"])
+            pairs, _, sums = add_up(lang * len(terms) + term, found.column("documents").to_numpy())
+            return term_documents(pairs, langs, terms, sums)
+
         for batch in in_slices(batches, "text"):
             rows, codes, terms = text_terms(batch.column("text"))
             lang, langs = coded(batch.column("lang"))
-            once = np.unique(rows * len(terms) + codes)
-            pairs, _, found = add_up(lang[once // len(terms)] * len(terms) + once % len(terms), 1)
-            of_lang, term = pa.array(pairs // len(terms)), pa.array(pairs % len(terms))
-            yield pa.RecordBatch.from_arrays(
-                [langs.take(of_lang), terms.take(term), pa.array(found)], ["lang", "term", "documents"]
-            )
+            once, _ = tally(rows * len(terms) + codes)
+            pairs, found = tally(lang[once // len(terms)] * len(terms) + once % len(terms))
+            parts.append(term_documents(pairs, langs, terms, found))
+            if sum(part.num_rows for part in parts) > KEPT_TERMS:
+                yield summed()
+        if parts:
+            yield summed()
 
     counts = docs.select("lang", "text").mapInArrow(run, "lang string, term string, documents long")
     held = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
@@ -107,10 +132,11 @@ class Vocabulary:
     def find(self, terms: pa.Array) -> np.ndarray:
         """The number of each term; -1 for those that aren't there."""
         found = np.full(len(terms), -1)
-        shard = digests(terms, _SEED).view(np.int64) % self.shards
+        digest = digests(terms, SEED)
+        shard = digest.view(np.int64) % self.shards
         for number, placed, start in zip(self.numbers, self.placed, self.starts):
             own = np.flatnonzero(shard == number)
-            slots = placed.find(terms.take(pa.array(own)))
+            slots = placed.find(terms.take(pa.array(own)), digest[own])
             found[own] = np.where(slots < 0, -1, slots + start)
         return found
 
@@ -120,9 +146,21 @@ def _rows_of(shards: pa.Table, lang: str) -> list[dict[str, pa.Scalar]]:
     return [{name: shards[name][i] for name in shards.column_names} for i in own]
 
 
+def slot_counts(lang: str, source: str, shard: int, counts: np.ndarray) -> pa.RecordBatch:
+    """A row with the counts of a source in a shard, without the slots that have none."""
+    at = np.flatnonzero(counts)
+    row = {"lang": [lang], "source": [source], "shard": pa.array([shard], pa.int64())}
+    row |= {"slots": [at.astype(np.int32)], "counts": [counts[at]], "n": [counts.sum()]}
+    return pa.RecordBatch.from_pydict(row)
+
+
 def count_terms(docs: DataFrame, files: list[str]) -> DataFrame:
-    """How often each source has each shared term: ``lang``, ``source``, ``shard``, ``slot`` and ``n``."""
-    names = ["lang", "source", "shard", "slot", "n"]
+    """How often each source has each shared term.
+
+    One row per source and shard: ``lang``, ``source``, ``shard``, the ``slots`` of the terms
+    that occur, their ``counts``, and the sum ``n`` of these.
+    """
+    schema = "lang string, source string, shard long, slots array<int>, counts array<long>, n long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, Vocabulary] = {}
@@ -130,18 +168,16 @@ def count_terms(docs: DataFrame, files: list[str]) -> DataFrame:
 
         def counted() -> Iterator[pa.RecordBatch]:
             for (lang, source), counts in slots.items():
-                at = np.flatnonzero(counts)
-                shard = np.searchsorted(known[lang].ends, at, "right")
-                columns = [known[lang].numbers[shard], at - known[lang].starts[shard], counts[at]]
-                group = [pa.repeat(value, len(at)) for value in (lang, source)]
-                yield pa.RecordBatch.from_arrays([*group, *map(pa.array, columns)], names)
+                for shard, start, end in zip(known[lang].numbers, known[lang].starts, known[lang].ends):
+                    if counts[start:end].any():
+                        yield slot_counts(lang, source, shard, counts[start:end])
             slots.clear()
 
         for batch in in_slices(batches, "text"):
             rows, codes, terms = text_terms(batch.column("text"))
             lang, langs = coded(batch.column("lang"))
             source, sources = coded(batch.column("source"))
-            pairs, _, found = add_up((lang * len(sources) + source)[rows] * len(terms) + codes, 1)
+            pairs, found = tally((lang * len(sources) + source)[rows] * len(terms) + codes)
             group, term = np.divmod(pairs, max(len(terms), 1))
             # The terms of a group stand together, and so do the groups of a language.
             for own in stretches(group // max(len(sources), 1)):
@@ -161,9 +197,16 @@ def count_terms(docs: DataFrame, files: list[str]) -> DataFrame:
                     slots[key][slot[part]] += count[part]
         yield from counted()
 
-    texts = docs.select("lang", "source", "text")
-    counts = texts.mapInArrow(run, "lang string, source string, shard long, slot long, n long")
-    return counts.groupBy("lang", "source", "shard", "slot").agg(F.sum("n").alias("n"))
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(0, np.int64)
+        for batch in batches:
+            slots, counts = (batch.column(name).flatten().to_numpy() for name in ["slots", "counts"])
+            sums = np.pad(sums, (0, max(0, int(slots.max(initial=-1)) + 1 - len(sums))))
+            np.add.at(sums, slots, counts)
+        yield slot_counts(*(value.as_py() for value in key), sums)
+
+    counts = docs.select("lang", "source", "text").mapInArrow(run, schema)
+    return counts.groupBy("lang", "source", "shard").applyInArrow(add, schema)
 
 
 def shares(counts: np.ndarray, total: np.ndarray, terms: int) -> np.ndarray:
@@ -181,13 +224,13 @@ def shard_divergences(groups: pa.Table, counts: pa.Table, top: int) -> pa.Table:
     """What one shard of a language adds to the divergences of its sources.
 
     ``groups`` has the ``source`` and ``total`` of each, and ``terms`` of the language and
-    ``width`` of the shard; ``counts`` has ``source``, ``slot`` and ``n``. Returns a row per
-    pair of sources and, with a ``slot``, those per source that can be among the ``top``.
+    ``width`` of the shard; ``counts`` has ``source``, ``slots`` and their ``counts``. Returns a
+    row per pair of sources and, with a ``slot``, those per source that can be among the ``top``.
     """
     sources = groups["source"].combine_chunks()
     totals, (terms, width) = groups["total"].to_numpy(), (groups[c][0].as_py() for c in ["terms", "width"])
-    row = pc.index_in(counts["source"], sources).to_numpy()
-    slot, n = counts["slot"].to_numpy(), counts["n"].to_numpy()
+    row = np.repeat(pc.index_in(counts["source"], sources).to_numpy(), pc.list_value_length(counts["slots"]).to_numpy())
+    slot, n = (pc.list_flatten(counts[name]).to_numpy() for name in ["slots", "counts"])
     sums = np.zeros((len(sources), len(sources)), np.int64)
     found = [(np.zeros(0, np.int64),) * 3]
     step = max(1, KEPT_SLOTS // 8 // len(sources))

@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 
 from forumlens.llm import source_divergence
-from forumlens.llm.perfect_hash import place_terms
-from forumlens.llm.source_divergence import compare_sources, frequent_terms, shares, term_shards
+from forumlens.llm.corpus import stored
+from forumlens.llm.perfect_hash import SEED, digests, place_terms
+from forumlens.llm.shared_tables import share_table
+from forumlens.llm.source_divergence import compare_sources, count_terms, frequent_terms, shares, term_shards
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -65,6 +67,7 @@ def test_divergences_equal_plain_counts(spark, monkeypatch):
     # Several passes, and so few slots at a time that counts are handed on early.
     monkeypatch.setattr(source_divergence, "SHARED_TERMS", 30)
     monkeypatch.setattr(source_divergence, "KEPT_SLOTS", 40)
+    monkeypatch.setattr(source_divergence, "KEPT_TERMS", 10)
     assert sorted(map(tuple, compare_sources(docs, 3, 5).collect())) == expected(rows, 3, 5)
 
 
@@ -81,10 +84,27 @@ def test_shards_hold_all_terms(spark):
     assert sorted((r.lang, t) for r in shards for t in r.terms) == sorted(map(tuple, terms.collect()))
 
 
+def test_counts_take_one_row_per_source_and_shard(spark):
+    rows = [(lang or "", source or "", text) for lang, source, text in random_rows(3, 100)]
+    docs = spark.createDataFrame(rows, "lang string, source string, text string").repartition(4)
+    shards = stored(term_shards(frequent_terms(docs, 1), shard_terms=10))
+    terms = {(r.lang, r.shard): r.terms for r in shards.collect()}
+    counts = count_terms(docs, share_table(shards)).collect()
+    assert len(counts) == len({(r.lang, r.source, r.shard) for r in counts})
+    assert all(r.n == sum(r.counts) for r in counts)
+    found = {(r.lang, r.source, terms[r.lang, r.shard][s]): n for r in counts for s, n in zip(r.slots, r.counts)}
+    assert found == Counter(
+        (lang, source, term.translate(LOWER))
+        for lang, source, text in rows
+        for term in re.findall(r"[A-Za-z\x80-\U0010ffff]+", text)
+    )
+
+
 def test_each_term_has_a_slot_of_its_own():
     terms = pa.array([f"term {i}" for i in range(5000)])
     placed = place_terms(terms)
     assert sorted(placed.find(terms)) == list(range(5000))
+    assert placed.find(terms, digests(terms, SEED)).tolist() == placed.find(terms).tolist()
     assert placed.terms.take(pa.array(placed.find(terms))).to_pylist() == terms.to_pylist()
     assert set(placed.find(pa.array([f"other {i}" for i in range(5000)]))) == {-1}
     assert len(place_terms(terms[:0]).find(terms[:3])) == 3
