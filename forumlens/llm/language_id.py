op4_language_id: move only the texts that the language sample picks

Symptom: Picking 32 sample texts per language shuffled nearly every labelled text, so 421 MB went through the shuffle for 509 MB of documents.
Evidence: The stage that removes repeated texts wrote 418 MB in 189,748 rows, of which the sample keeps 32 per language.
Fix: Texts are ranked by length and hash alone, and a broadcast of the picked hashes then filters the texts before they move. The broadcast never has more rows than the sample has texts. The documents are scanned once more for this.
Effect: at 0.6 GB of input CPU 270 -> 275 s, shuffle 0.51 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 102 -> 70 MB; at 6 GB of input CPU 1200 -> 1074 s, shuffle 5.08 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 18.13 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 170 -> 84 MB; with hot keys, at 0.6 GB of input CPU 210 -> 223 s, shuffle 0.14 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 68 -> 70 MB.

@@ -150,21 +150,35 @@ class LanguageModel:
         )
 
 
+def sampled_texts(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> DataFrame:
+    """The texts of ``labelled_sample``: ``lang``, ``text`` and its ``place`` in the language.
+
+    Texts are ranked by their hashes first, so that only those picked are moved.
+    """
+    low, high = SAMPLE_CHARS
+    size = F.length("text")
+    known = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).select(
+        "lang", F.when(size.between(low, high), 0).otherwise(size).alias("excess"), F.xxhash64("text").alias("hash"), "text"
+    )
+
+    def first(rows: DataFrame, *order: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+        return rows.distinct().withColumn("place", place).where(F.col("place") <= texts)
+
+    keys = ["lang", "excess", "hash"]
+    # At most as many rows as the sample has texts.
+    picked = F.broadcast(first(known.select(keys), "excess", "hash").select(keys))
+    return first(known.join(picked, keys, "left_semi"), "excess", "hash", "text").select("lang", "text", "place")
+
+
 def labelled_sample(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> tuple[tuple[str, tuple[str, ...]], ...]:
     """At most ``texts`` whole texts per language, picked by hash, sorted by language.
 
     Texts of moderate length are preferred; a language without such texts takes
     part with its shortest ones.
     """
-    low, high = SAMPLE_CHARS
-    size = F.length("text")
-    known = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).select("lang", "text")
-    order = Window.partitionBy("lang").orderBy(
-        F.when(size.between(low, high), 0).otherwise(size), F.xxhash64("text"), "text"
-    )
-    rows = known.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts)
     sample: dict[str, list[str]] = {}
-    for row in rows.orderBy("lang", "place").collect():
+    for row in sampled_texts(labelled, texts).orderBy("lang", "place").collect():
         sample.setdefault(row.lang, []).append(row.text)
     return tuple((lang, tuple(found)) for lang, found in sample.items())
 

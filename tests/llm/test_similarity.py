@@ -1,12 +1,13 @@
 """Near copies, near vectors, languages and chats on small made-up tables."""
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from forumlens.llm.chat_format import conversation_digests, fold_messages, format_conversations, read_segments
-from forumlens.llm.language_id import identify_languages, labelled_sample
+from forumlens.llm.language_id import identify_languages, labelled_sample, sampled_texts
 from forumlens.llm.near_copies import aligned_similarity, group_near_copies, labelled_shingles, word_numbers
 from forumlens.llm.near_vectors import bucket_numbers, group_near_vectors
 
@@ -105,6 +106,27 @@ def test_held_out_languages(spark, small):
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.95
 
 
+def test_a_sample_has_the_first_texts_by_length_and_hash(spark):
+    texts = [None, "", "12 !", "short", "shorter", "x" * 1300, *(f"text {i} " * 30 for i in range(9))]
+    rows = [(text, lang) for text in texts for lang in ("en", "fr", None)] + [("seul", "fr"), ("solo", "it")]
+    docs = spark.createDataFrame(rows * 3, "text string, lang string")
+    hashes = {r.text: r.hash for r in docs.select("text", F.xxhash64("text").alias("hash")).distinct().collect()}
+    for most in (4, 12):
+        expected = {}
+        for lang in ("en", "fr", "it"):
+            known = {text for text, label in rows if label == lang and text and any(map(str.isalpha, text))}
+            order = sorted(known, key=lambda text: (0 if 200 <= len(text) <= 1200 else len(text), hashes[text]))
+            expected[lang] = tuple(order[:most])
+        assert dict(labelled_sample(docs, most)) == expected
+
+
+def test_only_sampled_texts_are_shuffled(spark, small):
+    sample = sampled_texts(spark.read.parquet(f"{small}/documents.parquet"))
+    picking = sample._jdf.queryExecution().executedPlan().toString().partition("LeftSemi")[2]
+    assert "Exchange hashpartitioning" in picking
+    assert not re.search(r"hashpartitioning\([^)]*text#", picking)
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame([("hello there", "en"), (None, None), ("12 !", "en")], "text string, lang string")
     sample = labelled_sample(docs)
