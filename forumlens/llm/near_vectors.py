op6_near_vectors: hash vectors once and leave partners out of the block pass

Symptom: CPU seconds and shuffle grow faster than the table: with five times the vectors, 10 times the shuffle and 12 times the task seconds.
Evidence: Vectors were hashed twice, once to count the members of buckets and once to list them. The three partners of each bucket had been compared with all its members, yet were grouped, joined and compared again when the rest of the bucket was dealt out in blocks.
Fix: One window over the buckets counts members and marks partners. Only members that are no partners are dealt out in blocks. The same pairs are compared as before, so groups and links stay the same. A vector is in 56 buckets, so no bucket has more than 1/56 of the window's rows.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 884 -> 725 s, shuffle 0.94 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 201 -> 139 MB; at 6 GB of input CPU 6590 -> 3143 s, shuffle 29.83 -> 26.20 GB, spill 0.12 -> 0.06 GB, read 0.87 -> 1.52 GB, longest task 73 -> 39 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 0.6 GB of input CPU 830 -> 782 s, shuffle 0.84 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 145 MB.

@@ -100,25 +100,27 @@ def vector_buckets(vectors: DataFrame) -> DataFrame:
 
 
 def shared_buckets(vectors: DataFrame) -> DataFrame:
-    """The buckets that several vectors are in: ``bucket`` and ``vec_id``."""
-    buckets = vector_buckets(vectors)
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return cut_lineage(buckets.join(shared, "bucket").select("bucket", "vec_id"))
+    """The buckets that several vectors are in: ``bucket``, ``vec_id`` and ``partner``.
 
+    The few partners of a bucket are picked by hash, and so are different ones in
+    each. As every vector is in many buckets, even one that all vectors are in has
+    a small share of the rows.
+    """
+    bucket = Window.partitionBy("bucket")
+    place = F.row_number().over(bucket.orderBy(F.xxhash64("bucket", "vec_id"), "vec_id"))
+    size = F.count(F.lit(1)).over(bucket)
+    # Dealt out first, so that the hashes to sort by aren't shuffled.
+    dealt = vector_buckets(vectors).repartition("bucket")
+    placed = dealt.withColumns({"partner": place <= PARTNERS, "size": size})
+    return cut_lineage(placed.where("size > 1").drop("size"))
 
-def linked_pairs(members: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
-    """Links ``a``, ``b`` between each vector of a bucket and a few others of it.
 
-    These are picked by hash, and so are different ones in each bucket.
-    """
-    order = Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "vec_id"), "vec_id")
-    partners = (
-        members.withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= PARTNERS)
-        .select("bucket", F.col("vec_id").alias("partner"))
-    )
+def linked_pairs(members: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
+    """Links ``a``, ``b`` between each vector of a bucket and the bucket's partners."""
+    partners = members.where("partner").select("bucket", F.col("vec_id").alias("partner"))
     pairs = (
-        members.join(partners, "bucket")
+        members.select("bucket", "vec_id")
+        .join(partners, "bucket")
         .where("vec_id != partner")
         .select(F.least("vec_id", "partner").alias("a"), F.greatest("vec_id", "partner").alias("b"))
         .distinct()
@@ -204,9 +206,10 @@ def group_near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFra
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
     members = shared_buckets(usable)
     groups = connect_members(
-        members.withColumnRenamed("vec_id", "id"),
+        # Partners have been compared with all others of their buckets.
+        members.where("NOT partner").select("bucket", F.col("vec_id").alias("id")),
         linked_pairs(members, usable, cosine),
-        PARTNERS + 1,
+        1,
         BLOCK,
         lambda blocks: linked_groups(blocks, usable, cosine),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forumlens.llm.chat_format import conversation_digests, fold_messages, format_conversations, read_segments
 from forumlens.llm.language_id import identify_languages, labelled_sample, sampled_texts
 from forumlens.llm.near_copies import aligned_similarity, group_near_copies, labelled_shingles, word_numbers
-from forumlens.llm.near_vectors import bucket_numbers, group_near_vectors
+from forumlens.llm.near_vectors import bucket_numbers, group_near_vectors, shared_buckets, vector_buckets
 
 
 def test_near_copies_are_grouped(spark):
@@ -88,6 +88,34 @@ def test_near_vectors_of_a_dense_topic_are_linked(spark):
     assert np.mean([got[i] == n - 1 for i, n in enumerate(near.sum(1))]) >= 0.99
 
 
+def test_shared_buckets_have_a_few_partners(spark):
+    rng = np.random.default_rng(7)
+    rows = np.repeat(rng.normal(size=(5, 16)), (1, 2, 3, 4, 9), axis=0)
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    held, found = {}, {}
+    for row in vector_buckets(vectors).collect():
+        held.setdefault(row.bucket, set()).add(row.vec_id)
+    for row in shared_buckets(vectors).collect():
+        found.setdefault(row.bucket, {})[row.vec_id] = row.partner
+    assert {bucket: set(ids) for bucket, ids in found.items()} == {b: ids for b, ids in held.items() if len(ids) > 1}
+    assert all(sum(ids.values()) == min(len(ids), 3) for ids in found.values())
+    assert len({i for ids in found.values() for i, partner in ids.items() if partner and len(ids) == 9}) > 3
+
+
+def test_groups_of_odd_and_repeated_vectors(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=16).tolist()
+    odd = [(None, base), (None, None), (1, None), (1, base), (2, base), (2, base), (3, [-x for x in base]), (4, base[:8]), (5, []), (6, base)]
+    table = spark.createDataFrame(odd, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in group_near_vectors(table).collect()}
+    # The least embedding of a repeated id counts, and null is not one of them.
+    assert got == {
+        None: (0, None, True), 1: (2, 1, True), 2: (2, 1, False), 3: (0, 3, True),
+        4: (0, 4, True), 5: (0, 5, True), 6: (2, 1, False),
+    }
+    assert group_near_vectors(table.limit(0)).count() == 0
+
+
 def test_hashing_finds_pairs_at_the_threshold():
     rng = np.random.default_rng(5)
     a = rng.normal(size=(500, 64))
