op6_near_vectors: compare many small buckets in one Python call

Symptom: Comparing what is left in buckets took the most task time on 51,282 vectors, and its share grows with the table.
Evidence: That stage took 13 s of task time for 99,933 rows, since each bucket was a Python call of its own. Buckets with two or more members left to compare multiply faster than vectors do.
Fix: Pairs of blocks are dealt to calls of about 2,048 rows each, and as many calls as the rows need. Within a call each pair of blocks is still compared by itself, so the same links are found.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 884 -> 725 s, shuffle 0.94 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 201 -> 139 MB; at 6 GB of input CPU 6590 -> 3143 s, shuffle 29.83 -> 26.20 GB, spill 0.12 -> 0.06 GB, read 0.87 -> 1.52 GB, longest task 73 -> 39 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 0.6 GB of input CPU 830 -> 782 s, shuffle 0.84 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 145 MB.

@@ -141,21 +141,37 @@ def linked_pairs(members: DataFrame, vectors: DataFrame, cosine: float) -> DataF
 
 
 def linked_groups(blocks: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
-    """Links ``a``, ``b`` between groups that have near vectors in a pair of blocks."""
+    """Links ``a``, ``b`` between groups that have near vectors in a pair of blocks.
+
+    Most buckets are small, so a call of ``compare`` gets as many pairs of blocks as
+    have about the rows of two whole blocks.
+    """
     payload = vectors.select(F.col("vec_id").alias("id"), "embedding", F.size("embedding").alias("size"))
+    blocks = cut_lineage(blocks)
+    calls = blocks.count() // (2 * BLOCK) + 1
+    pair = ["bucket", "low", "high"]
 
     def compare(table: pa.Table) -> pa.Table:
-        first, second = table.filter(table["lower"]), table.filter(pc.invert(table["lower"]))
-        links = []
-        if first.num_rows and second.num_rows:
-            near = _matrix(first["embedding"]) @ _matrix(second["embedding"]).T >= cosine
-            groups, others = first["group"].to_numpy(), second["group"].to_numpy()
-            at, to = np.nonzero(near & (groups[:, None] != others))
-            links = spanning_forest(np.unique(np.column_stack([groups[at], others[to]]), axis=0).tolist())
+        table = table.sort_by([(name, "ascending") for name in [*pair, "lower"]])
+        keys = np.column_stack([table[name].to_numpy() for name in pair])
+        starts = np.flatnonzero(np.any(keys[1:] != keys[:-1], axis=1)) + 1
+        rows, groups, lower = _matrix(table["embedding"]), table["group"].to_numpy(), table["lower"].to_numpy()
+        links: list[tuple[int, int]] = []
+        roots: dict[int, int] = {}
+        for start, end in zip([0, *starts], [*starts, len(rows)]):
+            # Rows on the lower side are sorted last.
+            middle = end - np.count_nonzero(lower[start:end])
+            first, second = slice(middle, end), slice(start, middle)
+            near = rows[first] @ rows[second].T >= cosine
+            at, to = np.nonzero(near & (groups[first, None] != groups[second]))
+            if len(at):
+                found = np.unique(np.column_stack([groups[first][at], groups[second][to]]), axis=0)
+                links += spanning_forest(found.tolist(), roots)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    dealt = blocks.join(payload, "id").select("bucket", "low", "high", "size", "lower", "group", "embedding")
-    return dealt.groupBy("bucket", "low", "high", "size").applyInArrow(compare, "a bigint, b bigint")
+    dealt = blocks.withColumn("call", F.pmod(F.xxhash64(*pair), F.lit(calls))).join(payload, "id")
+    columns = ["call", "size", *pair, "lower", "group", "embedding"]
+    return dealt.select(columns).groupBy("call", "size").applyInArrow(compare, "a bigint, b bigint")
 
 
 def count_links(groups: DataFrame, cosine: float) -> DataFrame:

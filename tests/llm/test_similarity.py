@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forumlens.llm.chat_format import conversation_digests, fold_messages, format_conversations, read_segments
 from forumlens.llm.language_id import identify_languages, labelled_sample, sampled_texts
 from forumlens.llm.near_copies import aligned_similarity, group_near_copies, labelled_shingles, word_numbers
-from forumlens.llm.near_vectors import bucket_numbers, group_near_vectors, shared_buckets, vector_buckets
+from forumlens.llm.near_vectors import bucket_numbers, group_near_vectors, linked_groups, shared_buckets, vector_buckets
 
 
 def test_near_copies_are_grouped(spark):
@@ -116,6 +116,22 @@ def test_groups_of_odd_and_repeated_vectors(spark):
     assert group_near_vectors(table.limit(0)).count() == 0
 
 
+def test_small_buckets_are_compared_together(spark):
+    # In each bucket, vectors 0 and 1 are near, and so are 2 and 3; vectors of other buckets aren't compared.
+    rng = np.random.default_rng(9)
+    rows = np.repeat(rng.normal(size=(2, 16)), 2, axis=0).tolist()
+    ids = [(bucket, 10 * bucket + i, rows[i]) for bucket in range(300) for i in range(4)]
+    vectors = spark.createDataFrame([(i, row) for _, i, row in ids], "vec_id long, embedding array<double>")
+    sides = [(bucket, i, i, lower, 0, 0) for bucket, i, _ in ids for lower in (True, False)]
+    blocks = spark.createDataFrame(sides, "bucket long, id long, group long, lower boolean, low int, high int")
+    links = linked_groups(blocks, vectors, 0.9)
+    assert {tuple(sorted(link)) for link in links.collect()} == {
+        (10 * bucket + i, 10 * bucket + i + 1) for bucket in range(300) for i in (0, 2)
+    }
+    plan = links._jdf.queryExecution().analyzed().toString()
+    assert "FlatMapGroupsInArrow [call" in plan
+
+
 def test_hashing_finds_pairs_at_the_threshold():
     rng = np.random.default_rng(5)
     a = rng.normal(size=(500, 64))
