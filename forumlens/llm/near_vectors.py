op6_near_vectors: rotate vectors by columns when hashing them

Symptom: Hashing the vectors was the longest stage left on 51,282 vectors, at 10 s of task time.
Evidence: The rotation added up numbers that lie one or two places apart, over arrays larger than the cache, and all coordinates were sorted to find the largest two.
Fix: Each vector is a column of a smaller slice, so that whole rows are added, and the largest two coordinates are looked up without sorting. The sums and the order of equal coordinates are unchanged, so the bucket numbers are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 884 -> 725 s, shuffle 0.94 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 201 -> 139 MB; at 6 GB of input CPU 6590 -> 3143 s, shuffle 29.83 -> 26.20 GB, spill 0.12 -> 0.06 GB, read 0.87 -> 1.52 GB, longest task 73 -> 39 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 0.6 GB of input CPU 830 -> 782 s, shuffle 0.84 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 145 MB.

@@ -27,6 +27,8 @@ TABLES = 8
 # Corners of a table's three rotations that a vector enters: the best ones, then a
 # second best in one or two of them.
 PROBES = ((0, 0, 0), (0, 0, 1), (0, 1, 0), (1, 0, 0), (0, 1, 1), (1, 0, 1), (1, 1, 0))
+# Vectors hashed at a time, few enough for a processor's cache.
+SLICE = 256
 # Vectors compared with each other at once; a larger group is split into such blocks.
 BLOCK = 1024
 # Vectors of a bucket that its other vectors are compared with first.
@@ -39,35 +41,41 @@ def _signs(size: int) -> np.ndarray:
 
 
 def rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Flip signs and apply a Hadamard transform, once per row of ``signs``."""
-    size = vectors.shape[1]
+    """Flip signs and apply a Hadamard transform to each column, once per row of ``signs``."""
+    size, count = vectors.shape
     for flips in signs:
-        vectors = vectors * flips
+        vectors = vectors * flips[:, None]
         step = 1
         while step < size:
-            pairs = vectors.reshape(len(vectors), -1, 2, step)
-            vectors = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], 2)
-            vectors, step = vectors.reshape(len(vectors), size), 2 * step
+            pairs = vectors.reshape(-1, 2, step, count)
+            vectors = np.stack([pairs[:, 0] + pairs[:, 1], pairs[:, 0] - pairs[:, 1]], 1).reshape(size, count)
+            step *= 2
     return vectors
 
 
+def best_corners(turned: np.ndarray) -> np.ndarray:
+    """The numbers of the two closest corners to each column, the closest one first."""
+    sizes, columns = np.abs(turned), np.arange(turned.shape[1])
+    first = sizes.argmax(0)
+    sizes[first, columns] = -1
+    best = np.stack([first, sizes.argmax(0)])
+    return 2 * best + (turned[best, columns] > 0)
+
+
 def bucket_numbers(vectors: np.ndarray) -> np.ndarray:
     """The buckets of unit vectors of one dimension, a row of distinct numbers each."""
     dimension = vectors.shape[1]
     size = 1 << max(1, (dimension - 1).bit_length())
-    padded = np.zeros((len(vectors), size))
-    padded[:, :dimension] = vectors
+    # A vector is a column, so that each step of a transform adds up whole rows.
+    padded = np.zeros((size, len(vectors)))
+    padded[:dimension] = vectors.T
     buckets = []
     for table, turns in enumerate(_signs(size)):
-        corners = []
-        for signs in turns:
-            turned = rotate(padded, signs)
-            best = np.argsort(-np.abs(turned), 1, kind="stable")[:, :2]
-            corners.append(2 * best + (np.take_along_axis(turned, best, 1) > 0))
+        corners = [best_corners(rotate(padded, signs)) for signs in turns]
         for probe in PROBES:
             number = np.full(len(vectors), dimension * TABLES + table)
             for corner, place in zip(corners, probe):
-                number = number * 2 * size + corner[:, place]
+                number = number * 2 * size + corner[place]
             buckets.append(number)
     return np.column_stack(buckets).astype(np.int64)
 
@@ -90,8 +98,8 @@ def vector_buckets(vectors: DataFrame) -> DataFrame:
             sizes = pc.list_value_length(batch.column("embedding"))
             for size in sizes.unique().to_pylist():
                 part = batch.filter(pc.equal(sizes, size))
-                for at in range(0, part.num_rows, 4096):
-                    rows = part.slice(at, 4096)
+                for at in range(0, part.num_rows, SLICE):
+                    rows = part.slice(at, SLICE)
                     buckets = bucket_numbers(_matrix(rows.column("embedding")))
                     ids = rows.column("vec_id").take(pa.array(np.repeat(np.arange(len(buckets)), buckets.shape[1])))
                     yield pa.RecordBatch.from_arrays([ids, pa.array(buckets.ravel())], ["vec_id", "bucket"])

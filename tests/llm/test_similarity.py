@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from forumlens.llm.chat_format import conversation_digests, fold_messages, format_conversations, read_segments
 from forumlens.llm.language_id import identify_languages, labelled_sample, sampled_texts
 from forumlens.llm.near_copies import aligned_similarity, group_near_copies, labelled_shingles, word_numbers
-from forumlens.llm.near_vectors import bucket_numbers, group_near_vectors, linked_groups, shared_buckets, vector_buckets
+from forumlens.llm.near_vectors import (
+    best_corners,
+    bucket_numbers,
+    group_near_vectors,
+    linked_groups,
+    rotate,
+    shared_buckets,
+    vector_buckets,
+)
 
 
 def test_near_copies_are_grouped(spark):
@@ -132,6 +140,21 @@ def test_small_buckets_are_compared_together(spark):
     assert "FlatMapGroupsInArrow [call" in plan
 
 
+def test_closest_corners_are_numbered_in_order():
+    # A corner is twice its coordinate, plus 1 on the positive side; the first of equal ones wins.
+    turned = np.array([[1.0, 0.1, 0.0], [-1.0, -3.0, 0.0], [1.0, 2.0, 0.0]])
+    assert best_corners(turned).tolist() == [[1, 2, 0], [2, 5, 2]]
+
+
+def test_rotation_turns_each_column_alike():
+    rng = np.random.default_rng(10)
+    hadamard = np.array([[1.0]])
+    for _ in range(3):
+        hadamard = np.kron([[1, 1], [1, -1]], hadamard)
+    vectors, signs = rng.normal(size=(8, 5)), rng.choice([-1.0, 1.0], (2, 8))
+    assert np.allclose(rotate(vectors, signs), hadamard @ (signs[1][:, None] * (hadamard @ (signs[0][:, None] * vectors))))
+
+
 def test_hashing_finds_pairs_at_the_threshold():
     rng = np.random.default_rng(5)
     a = rng.normal(size=(500, 64))
